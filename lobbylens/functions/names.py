@@ -171,7 +171,7 @@ def acronym_variants(alias: Column) -> Column:
     acro = F.regexp_extract(alias, m, 2)
     words = F.filter(F.split(long_name, " "), lambda w: w != "")
     matched = alias.rlike(m) & (F.size(words) > 0)
-    hit = matched & F.coalesce(acro.rlike(acronym_pattern(words)), F.lit(False))
+    hit = matched & F.coalesce(F.regexp_like(acro, acronym_pattern(words)), F.lit(False))
     return F.when(hit, F.array(graph_profile(long_name), graph_profile(acro))).otherwise(F.array(alias))
 
 

@@ -50,11 +50,16 @@ def _one_hot(boxes: list[tuple[Column, str]]) -> tuple[Column, Column]:
     return F.when(F.size(ticked) == 1, F.get(ticked, 0)), F.size(ticked) > 1
 
 
+def decode_quarter(report_type: Column) -> tuple[Column, Column]:
+    """Quarter label of a report's exclusive quarter boxes, and whether several are ticked."""
+    r = report_type
+    return _one_hot([(r["quarter_one"], "Q1"), (r["quarter_two"], "Q2"), (r["quarter_three"], "Q3"), (r["quarter_four"], "Q4")])
+
+
 def decode_one_hot(parsed: DataFrame) -> DataFrame:
     """Quarter and expense method of reports from their exclusive checkboxes, with conflict flags."""
-    r = F.col("ld2.report_type")
     e = F.col("ld2.expenses")
-    q, qc = _one_hot([(r["quarter_one"], "Q1"), (r["quarter_two"], "Q2"), (r["quarter_three"], "Q3"), (r["quarter_four"], "Q4")])
+    q, qc = decode_quarter(F.col("ld2.report_type"))
     m, mc = _one_hot([(e["expense_method_a"], "a"), (e["expense_method_b"], "b"), (e["expense_method_c"], "c")])
     return parsed.where(F.col("ok") & (F.col("form") == "LD2")).select(
         "record_path", q.alias("quarter"), qc.alias("quarter_conflict"), m.alias("expense_method"), mc.alias("method_conflict")
@@ -209,14 +214,17 @@ def build_registrants(parsed: DataFrame) -> DataFrame:
 def build_contact_details(parsed: DataFrame) -> DataFrame:
     d = F.col("ld1")
     r, c = d["registrant"], d["client"]
+    def detail(party: str, kind: str, value: Column) -> Column:
+        return F.struct(F.lit(party).alias("party"), F.lit(kind).alias("detail_type"), value.alias("value"))
+
     details = F.array(
-        F.struct(F.lit("registrant").alias("party"), F.lit("address").alias("detail_type"), join_nonblank(
-            [r[f"registrant_{p}"] for p in ("address_one", "address_two", "city", "state", "zip", "country")], "; ").alias("value")),
-        F.struct(F.lit("registrant"), F.lit("ppb"), join_nonblank([r[f"registrant_ppb_{p}"] for p in ("city", "state", "zip", "country")], "; ")),
-        F.struct(F.lit("registrant"), F.lit("voice"), r["registrant_contact_phone"]),
-        F.struct(F.lit("registrant"), F.lit("email"), r["registrant_contact_email"]),
-        F.struct(F.lit("client"), F.lit("address"), join_nonblank([c[f"client_{p}"] for p in ("address", "city", "state", "zip", "country")], "; ")),
-        F.struct(F.lit("client"), F.lit("ppb"), join_nonblank([c[f"client_ppb_{p}"] for p in ("city", "state", "zip", "country")], "; ")),
+        detail("registrant", "address", join_nonblank(
+            [r[f"registrant_{p}"] for p in ("address_one", "address_two", "city", "state", "zip", "country")], "; ")),
+        detail("registrant", "ppb", join_nonblank([r[f"registrant_ppb_{p}"] for p in ("city", "state", "zip", "country")], "; ")),
+        detail("registrant", "voice", r["registrant_contact_phone"]),
+        detail("registrant", "email", r["registrant_contact_email"]),
+        detail("client", "address", join_nonblank([c[f"client_{p}"] for p in ("address", "city", "state", "zip", "country")], "; ")),
+        detail("client", "ppb", join_nonblank([c[f"client_ppb_{p}"] for p in ("city", "state", "zip", "country")], "; ")),
     )
     return ld1_records(parsed).select("record_path", F.inline(details)).where(nonblank(F.col("value")))
 

@@ -176,7 +176,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def vget(v: Column, path: str) -> Column:
     """Variant at a JSON path (``$.a.b[0]``); null when absent."""
-    return F.variant_get(v, path)
+    return F.try_variant_get(v, path, "variant")
 
 
 def json_type(v: Column) -> Column:

@@ -29,6 +29,37 @@ _CATALOG_LABEL = (
     r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)\)$"
 )
 
+# The same results stated in SQL over the landing tables, for checking the jobs.
+PAGE_FETCH_DEDUPE_SQL = """
+with ranked as (
+  select *, row_number() over (partition by document_id order by fetched_at desc, fetch_id desc) as rn
+  from form_pages)
+select r.document_id, r.fetch_id, r.fetched_at, s.n_fetches, s.html_changed
+from ranked r join (
+  select document_id, count(*) as n_fetches, count(distinct html) > 1 as html_changed
+  from form_pages group by document_id) s using (document_id)
+where r.rn = 1
+"""
+
+LATE_PAGE_REPORT_SQL = """
+with ranked as (
+  select *, row_number() over (partition by document_id order by fetched_at, fetch_id) as rn from form_pages),
+firsts as (
+  select year, period, epoch_us(fetched_at) - epoch_us(posted_at) as lag from ranked where rn = 1)
+select year, period, count(*) as n_documents,
+  count(*) filter (where lag > 90 * 86400000000) as n_late,
+  cast(floor(max(lag) / 86400000000) as bigint) as max_lag_days,
+  count(*) filter (where lag > 90 * 86400000000) / count(*) as late_share
+from firsts group by year, period
+"""
+
+SELECT_UNPROCESSED_SQL = """
+select path, arg_min(document_id, fetch_id) as document_id, min(fetch_id) as fetch_id, count(*) as n_fetches
+from form_pages
+where 'original/' || regexp_replace(path, '\\.html$', '.json') not in (select record_path from extracted_records)
+group by path
+"""
+
 # Days after posting past which a fetched page counts as a late arrival.
 LATE_AFTER_DAYS = 90
 _MICROS_PER_DAY = 86_400 * 1_000_000

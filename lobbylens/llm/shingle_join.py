@@ -31,8 +31,10 @@ from ..tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 TOKENS_PER_PART = 1_500_000
+#: Up to so many chosen texts (16 bytes each) are sent to all executors; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 MANY = np.int64(0)  # stands for an owner that is more than one set
 
 _U = np.uint64
@@ -226,11 +228,14 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     pivot is left out.
     """
     checkpoint_dir(sets.sparkSession)
-    tokens = sets.select("set_key", "n", F.explode("tokens").alias("token"))
+    sizes = sets.select("set_key", "n")
+    tokens = sets.select("set_key", F.explode("tokens").alias("token"))
     frequent = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     # Shingles of one set only come first in the order, and can be left out.
-    ordered = tokens.join(frequent, "token").groupBy("set_key", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("t"))
-    sets = ordered.select("set_key", "n", F.col("t.token").alias("tokens")).where(100 * F.size("tokens") >= PERCENT * F.col("n")).checkpoint()
+    ordered = tokens.join(frequent.withColumn("df", F.col("df").cast("int")), "token").groupBy("set_key").agg(
+        F.sort_array(F.collect_list(F.struct("df", "token"))).alias("t")
+    )
+    sets = ordered.join(sizes, "set_key").select("set_key", "n", F.col("t.token").alias("tokens")).where(100 * F.size("tokens") >= PERCENT * F.col("n")).checkpoint()
 
     least = F.ceil(F.col("n") * PERCENT / 100).cast("int")
     prefix = F.slice("tokens", 1, F.size("tokens") - least + 1)
@@ -280,6 +285,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     partners = partner_candidates(docs, total // TOKENS_PER_PART + 8)
     classes = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.min("text_hash").alias("text_hash"))
     chosen = classes.join(partners, "set_key", "left_semi").select("text_hash").checkpoint()
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
     texts = docs.select("text").join(chosen, F.xxhash64("text") == F.col("text_hash"), "left_semi")
     sets = shingle_rows(texts).dropDuplicates(["set_key"]).checkpoint()
     linked = connected_components(similar_sets(sets), "a", "b").withColumnRenamed("node", "set_key")

@@ -141,10 +141,10 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
         score = memo[around]
         scores.append(score)
         if text is None:
-            value = TAG_COST + min(score, 0) / 4
+            value = TAG_COST + min(score, 0) / 10
         else:
             # Furniture inside an article is left out of its text, so passing it costs little.
-            value = max(score, 0) * max(len(text.split()), (not text.isspace()) * len(text) / 20) + min(score, 0) * (not text.isspace()) / 4
+            value = max(score, 0) * max(len(text.split()), (not text.isspace()) * len(text) / 20) + min(score, 0) * (not text.isspace()) / 10
         if total <= 0:
             total, start = 0.0, i
         total += value

@@ -8,8 +8,8 @@ every such link between different sets, without comparing all pairs:
    dealt out by hash as compact arrays to find these; most texts of a corpus drop out here.
 3. The others are indexed by their rarest shingles. Each index list is cut into blocks by set size, and a
    set skips the blocks that its position in the list rules out.
-4. Each list has a pivot, with which all its sets are compared first. What these answers tell about a
-   pair - linked to one pivot already, or overlaps too small to reach the threshold together - is derived
+4. Each list has a pivot, with which all its sets are compared first, in a few rounds. What these answers tell about a
+   pair - connected already, or overlaps too small to reach the threshold together - is derived
    from them, and only the remaining pairs are compared.
 
 Sets are known by a 64-bit digest of their shingles. Shorter texts than five words are one shingle. Null
@@ -32,6 +32,7 @@ from ..tables import read_table
 SHINGLE = 5
 PERCENT = 80
 SLICE_BYTES = 3_000_000
+PIVOT_ROUNDS = 5
 TOKENS_PER_PART = 1_500_000
 #: Up to so many chosen texts (16 bytes each) are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -152,7 +153,7 @@ def partner_candidates(docs: DataFrame, parts: int) -> DataFrame:
             part, token, who = part[order].astype(np.int32), token[order].astype(np.uint32), who[order]
             cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, int)
             rows = []
-            for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)], strict=True):
+            for a, b in zip(cuts.tolist(), np.append(cuts, len(part))[1:].tolist(), strict=True):
                 runs = np.flatnonzero(np.append(True, who[a + 1 : b] != who[a : b - 1]))
                 lengths = np.diff(np.append(runs, b - a)).astype(np.int32)
                 rows.append((int(part[a]), who[a:b][runs].tobytes(), lengths.tobytes(), token[a:b].tobytes()))
@@ -242,15 +243,26 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     lists = sets.select("set_key", "n", (F.col("n") - F.size("tokens")).alias("alone"), F.posexplode(prefix).alias("at", "token"))
     lists = lists.select("token", "set_key", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left")).checkpoint()
 
-    pivots = lists.groupBy("token").agg(F.min("set_key").alias("b"), F.count("*").alias("c")).where("c > 1").select("token", "b")
-    first = lists.join(pivots, "token").where("set_key != b").select(F.col("set_key").alias("a"), "b").distinct()
-    answers = compared(first, sets).checkpoint()
     linked = 180 * F.col("overlap") >= _required(F.col("n_a"), F.col("n_b"))
-    # Each set keeps its smallest linked pivot, and the answer of the smallest pivot that it was compared with.
-    derived = answers.groupBy("a").agg(
-        F.min(F.when(linked, F.col("b"))).alias("root"), F.min(F.struct("b", "overlap")).alias("answer")
-    ).select(F.col("a").alias("set_key"), "root", F.col("answer.b").alias("pivot"), F.col("answer.overlap").alias("overlap"))
-    known = lists.join(derived, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    roots, answers = sets.select("set_key", F.col("set_key").alias("root")), None
+    for number in range(PIVOT_ROUNDS):
+        # The pivot of a list is a set of its largest connected group; all sets outside that group are compared with it.
+        known = lists.join(roots, "set_key")
+        groups = known.groupBy("token", "root").agg(F.count("*").alias("c"), F.min_by("set_key", F.xxhash64("set_key", F.lit(number))).alias("b"))
+        pivots = groups.groupBy("token").agg(F.max(F.struct("c", "root", "b")).alias("p"), F.count("*").alias("g")).where("g > 1").select("token", "p.b", F.col("p.root").alias("own"))
+        asked = known.join(pivots, "token").where("root != own").select(F.col("set_key").alias("a"), "b").distinct()
+        found = compared(asked, sets).checkpoint()
+        answers = found if answers is None else answers.unionByName(found)
+        if found.where(linked).isEmpty():
+            break
+        side = lambda c: roots.select(F.col("set_key").alias(c), F.col("root").alias("root_" + c))
+        merged = connected_components(found.where(linked).join(side("a"), "a").join(side("b"), "b"), "root_a", "root_b")
+        roots = roots.join(merged, F.col("root") == F.col("node"), "left").select("set_key", F.coalesce("component", "root").alias("root")).checkpoint()
+    # Each set keeps the answer of one pivot, to derive bounds for its other pairs from.
+    derived = answers.groupBy("a").agg(F.min(F.struct("b", "overlap")).alias("answer")).select(
+        F.col("a").alias("set_key"), F.col("answer.b").alias("pivot"), F.col("answer.overlap").alias("overlap")
+    )
+    known = lists.join(roots, "set_key").join(derived, "set_key", "left").checkpoint()
 
     # A set looks for sets of at most its own size, in those blocks of a list that its position leaves open.
     largest = F.least(F.col("n"), F.floor(F.col("left") * 180 / PERCENT).cast("long") - F.col("n"))

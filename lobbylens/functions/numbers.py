@@ -20,5 +20,5 @@ def parse_us_number(text: Column) -> Column:
 
 def parse_us_percent(text: Column) -> Column:
     """Fraction of a percentage such as '12.5%' (0.125); the '%' sign is optional."""
-    s = F.regexp_replace(strip_unicode_ws(text), "%", "")
+    s = F.regexp_replace(strip_unicode_ws(text), r"\s*%$", "")
     return F.when(s.rlike(US_NUMBER), (F.regexp_replace(s, ",", "").try_cast("decimal(24,10)") / 100).cast(DECIMAL))

@@ -118,12 +118,13 @@ def _typed_number(x: Column, percent: bool, absent_zero: bool) -> tuple[Column,
     parsed_text = parse_us_percent(text) if percent else parse_us_number(text)
     value = (
         F.when(x.isNull(), F.lit(0).cast(DECIMAL) if absent_zero else F.lit(None).cast(DECIMAL))
-        .when(t == "number", x.cast(DECIMAL))
+        .when(t == "number", text.try_cast(DECIMAL))
         .when(t == "string", parsed_text)
     )
     raw = F.to_json(x)
     flagged = F.coalesce(
         (t == "string") & nonblank(text) & parsed_text.isNull()
+        | (t == "number") & text.try_cast(DECIMAL).isNull()
         | ((t != "string") & (t != "number") & (t != "null")),
         F.lit(False),
     )

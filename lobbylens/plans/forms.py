@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ..session import checkpoint_dir, work_path
 from ..sources.filing_json import LD1_SCHEMA
 from ..sources.html_pages import shred_pages as shred
 from ..sources.sinks import write_partitioned
+from ..streaming.ingest import write_batch
 from ..tables import read_table
 from .landing import output_path_of_page, select_unprocessed
 
@@ -69,20 +72,35 @@ def extract_reports(spark: SparkSession, folder: str) -> DataFrame:
     return extract_form(current_pages(read_table(spark, folder, "form_pages")), "LD2")
 
 
+def _extracted(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of both forms as extractor JSON rows, and the pages that failed."""
+    cols = ["fetch_id", "document_id", "path", "form", "year", "period", "ok", "error",
+            F.to_json("record", {"ignoreNullFields": "false"}).alias("body")]
+    both = extract_form(pages, "LD1").select(*cols).unionByName(extract_form(pages, "LD2").select(*cols))
+    good = both.where("ok").select(
+        output_path_of_page(F.col("path")).alias("record_path"), "document_id", "form", "year", "period", "body")
+    return good, both.where(~F.col("ok")).select(F.lit("html_extract").alias("stage"), "path", "error")
+
+
+def batch_extractor(out: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch step that extracts each document of a batch once and writes only the batch's own partitions."""
+    def extract(batch: DataFrame, batch_id: int) -> None:
+        good, failed = _extracted(current_pages(batch))
+        write_batch(good, f"{out}/records", batch_id)
+        write_batch(failed, f"{out}/quarantine", batch_id)
+
+    return extract
+
+
 def extract_and_write(pages: DataFrame, out: str) -> DataFrame:
     """Extract both forms from ``pages``; write records as extractor JSON rows and failures to quarantine.
 
     Records land under ``{out}/records`` partitioned by year and period, one row per document
     with ``record_path``, ``document_id``, ``form``, ``year``, ``period`` and the JSON ``body``.
     """
-    cols = ["fetch_id", "document_id", "path", "form", "year", "period", "ok", "error",
-            F.to_json("record", {"ignoreNullFields": "false"}).alias("body")]
-    both = extract_form(pages, "LD1").select(*cols).unionByName(extract_form(pages, "LD2").select(*cols))
-    good = both.where("ok").select(
-        output_path_of_page(F.col("path")).alias("record_path"), "document_id", "form", "year", "period", "body")
+    good, failed = _extracted(pages)
     write_partitioned(good, f"{out}/records", ["year", "period"])
-    both.where(~F.col("ok")).select(F.lit("html_extract").alias("stage"), "path", "error").write.mode("append").parquet(
-        f"{out}/quarantine")
+    failed.write.mode("append").parquet(f"{out}/quarantine")
     return good
 
 

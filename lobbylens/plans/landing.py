@@ -188,14 +188,15 @@ def outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 def page_fetch_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per form-page document: its latest fetch, fetch count and whether the content changed.
 
-    Content change is exact: the smallest and largest html of a document differ. Both are partial
-    aggregates, so no document's fetches are gathered in one place.
+    The content changed if the smallest and largest digest of a document's html differ. Both are partial
+    aggregates, so no document's fetches are gathered in one place and no page is shuffled.
     """
     pages = read_table(spark, folder, "form_pages")
+    digest = F.sha2("html", 256)
     return pages.groupBy("document_id").agg(
         F.max_by(F.struct("fetch_id", "fetched_at"), F.struct("fetched_at", "fetch_id")).alias("latest"),
         F.count(F.lit(1)).alias("n_fetches"),
-        (F.min("html") != F.max("html")).alias("html_changed"),
+        (F.min(digest) != F.max(digest)).alias("html_changed"),
     ).select("document_id", "latest.fetch_id", "latest.fetched_at", "n_fetches", "html_changed")
 
 

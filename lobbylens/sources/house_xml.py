@@ -131,7 +131,9 @@ def parse_house_xml(files: DataFrame) -> DataFrame:
     """
     parsed = F.from_xml(F.col("xml"), HOUSE_SCHEMA, _XML_OPTIONS)
     out = files.withColumn("_p", parsed)
-    ok = F.col("_p._corrupt_record").isNull() & F.col("xml").isNotNull()
+    # The parser passes over text after the root element, which no well-formed file has.
+    ended = F.trim(F.translate(F.substring_index("xml", ">", -1), "\r\n\t", "   ")) == ""
+    ok = F.col("_p._corrupt_record").isNull() & F.col("xml").isNotNull() & ended
     root = root_name(F.col("xml"))
     doc = F.col("_p").dropFields("_corrupt_record")
     doc = (

@@ -21,7 +21,8 @@ from ..functions.text import strip_unicode_ws
 from ..sources.house_xml import parse_house_xml, stem_of
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the partition of one micro-batch, and nothing else."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -77,7 +78,7 @@ def page_batch_handler(out: str, extract: Callable[[DataFrame, int], None] | Non
             F.min_by(F.struct("fetch_id", "form", "year", "period", "fetched_at"), F.struct("fetched_at", "fetch_id")).alias("f"),
             F.count(F.lit(1)).alias("n_fetches"),
         ).select("document_id", "f.*", "n_fetches")
-        _write_batch(summary, f"{out}/fetches", batch_id)
+        write_batch(summary, f"{out}/fetches", batch_id)
         if extract is not None:
             earlier = _read_or_empty(spark, f"{out}/fetches", PAGE_FETCH_SCHEMA).where(F.col("batch_id") < batch_id)
             first_time = batch.join(earlier.select("document_id"), "document_id", "left_anti")
@@ -109,7 +110,7 @@ def house_batch_handler(out: str) -> Callable[[DataFrame, int], None]:
     """Micro-batch step of the House-file stream: the batch's winner per stem, and its malformed files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_house_xml(batch)
-        _write_batch(parsed.where(~F.col("ok")).select(F.lit("house_parse").alias("stage"), "path", "error"),
+        write_batch(parsed.where(~F.col("ok")).select(F.lit("house_parse").alias("stage"), "path", "error"),
                      f"{out}/quarantine", batch_id)
         good = parsed.where("ok").select(
             stem_of(F.col("path")).alias("stem"), "file_id", "landed_at", "form",
@@ -118,7 +119,7 @@ def house_batch_handler(out: str) -> Callable[[DataFrame, int], None]:
         winners = good.groupBy("stem").agg(
             F.max_by(F.struct("file_id", "landed_at", "form", "client_name"), F.struct("landed_at", "file_id")).alias("w")
         ).select("stem", "w.*")
-        _write_batch(winners, f"{out}/files", batch_id)
+        write_batch(winners, f"{out}/files", batch_id)
 
     return handle
 

@@ -36,6 +36,8 @@ PIVOT_ROUNDS = 5
 TOKENS_PER_PART = 1_500_000
 #: Up to so many chosen texts (16 bytes each) are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Sets up to this size are sent to all executors for comparing pairs; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 32_000_000
 MANY = np.int64(0)  # stands for an owner that is more than one set
 
 _U = np.uint64
@@ -240,6 +242,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
 
     least = F.ceil(F.col("n") * PERCENT / 100).cast("int")
     prefix = F.slice("tokens", 1, F.size("tokens") - least + 1)
+    table = F.broadcast(sets) if 8 * (sets.agg(F.sum(F.size("tokens"))).first()[0] or 0) <= BROADCAST_BYTES else sets
     lists = sets.select("set_key", "n", (F.col("n") - F.size("tokens")).alias("alone"), F.posexplode(prefix).alias("at", "token"))
     lists = lists.select("token", "set_key", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left")).checkpoint()
 
@@ -251,7 +254,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         groups = known.groupBy("token", "root").agg(F.count("*").alias("c"), F.min_by("set_key", F.xxhash64("set_key", F.lit(number))).alias("b"))
         pivots = groups.groupBy("token").agg(F.max(F.struct("c", "root", "b")).alias("p"), F.count("*").alias("g")).where("g > 1").select("token", "p.b", F.col("p.root").alias("own"))
         asked = known.join(pivots, "token").where("root != own").select(F.col("set_key").alias("a"), "b").distinct()
-        found = compared(asked, sets).checkpoint()
+        found = compared(asked, table).checkpoint()
         answers = found if answers is None else answers.unionByName(found)
         if found.where(linked).isEmpty():
             break
@@ -282,7 +285,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         )
     )
     rest = p.join(q, open_pair).select(c("p.set_key").alias("a"), c("q.set_key").alias("b")).distinct()
-    return answers.where(linked).select("a", "b").unionByName(compared(rest, sets).where(linked).select("a", "b"))
+    return answers.where(linked).select("a", "b").unionByName(compared(rest, table).where(linked).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

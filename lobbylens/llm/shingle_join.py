@@ -8,7 +8,7 @@ every such link between different sets, without comparing all pairs:
    dealt out by hash as compact arrays to find these; most texts of a corpus drop out here.
 3. The others are indexed by their rarest shingles. Each index list is cut into blocks by set size, and a
    set skips the blocks that its position in the list rules out.
-4. Each list has a pivot, with which all its sets are compared first, in a few rounds. What these answers tell about a
+4. A long list has a few pivots, with which its sets are compared first. What these answers tell about a
    pair - connected already, or overlaps too small to reach the threshold together - is derived
    from them, and only the remaining pairs are compared.
 
@@ -32,7 +32,8 @@ from ..tables import read_table
 SHINGLE = 5
 PERCENT = 80
 SLICE_BYTES = 3_000_000
-PIVOT_ROUNDS = 5
+#: The members of longer index lists than this are first compared with so many pivots of the list.
+LONG_LIST, PIVOTS = 16, 8
 TOKENS_PER_PART = 1_500_000
 #: Up to so many chosen texts (16 bytes each) are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -247,36 +248,34 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     lists = lists.select("token", "set_key", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left")).checkpoint()
 
     linked = 180 * F.col("overlap") >= _required(F.col("n_a"), F.col("n_b"))
-    roots, answers = sets.select("set_key", F.col("set_key").alias("root")), None
-    for number in range(PIVOT_ROUNDS):
-        # The pivot of a list is a set of its largest connected group; all sets outside that group are compared with it.
-        known = lists.join(roots, "set_key")
-        groups = known.groupBy("token", "root").agg(F.count("*").alias("c"), F.min_by("set_key", F.xxhash64("set_key", F.lit(number))).alias("b"))
-        pivots = groups.groupBy("token").agg(F.max(F.struct("c", "root", "b")).alias("p"), F.count("*").alias("g")).where("g > 1").select("token", "p.b", F.col("p.root").alias("own"))
-        asked = known.join(pivots, "token").where("root != own").select(F.col("set_key").alias("a"), "b").distinct()
-        found = compared(asked, table).checkpoint()
-        answers = found if answers is None else answers.unionByName(found)
-        if found.where(linked).isEmpty():
-            break
-        side = lambda c: roots.select(F.col("set_key").alias(c), F.col("root").alias("root_" + c))
-        merged = connected_components(found.where(linked).join(side("a"), "a").join(side("b"), "b"), "root_a", "root_b")
-        roots = roots.join(merged, F.col("root") == F.col("node"), "left").select("set_key", F.coalesce("component", "root").alias("root")).checkpoint()
+    # One hash function per pivot: lists with much the same members choose the same pivots.
+    pivots = [F.min_by("set_key", F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)]
+    long = lists.groupBy("token").agg(F.count("*").alias("members"), F.array_distinct(F.array(*pivots)).alias("pivots")).where(F.col("members") > LONG_LIST)
+    asked = lists.join(long, "token").groupBy("set_key").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("b"))
+    asked = asked.select(F.col("set_key").alias("a"), F.explode("b").alias("b")).where("a != b")
+    answers = compared(asked, table).checkpoint()
+    merged = connected_components(answers.where(linked), "a", "b").withColumnRenamed("node", "set_key")
+    roots = sets.select("set_key").join(merged, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("root")).checkpoint()
     # Each set keeps the answer of one pivot, to derive bounds for its other pairs from.
     derived = answers.groupBy("a").agg(F.min(F.struct("b", "overlap")).alias("answer")).select(
         F.col("a").alias("set_key"), F.col("answer.b").alias("pivot"), F.col("answer.overlap").alias("overlap")
     )
-    known = lists.join(roots, "set_key").join(derived, "set_key", "left").checkpoint()
+    groups = lists.join(roots, "set_key").groupBy("token", "root").agg(F.count("*").alias("c"))
+    mains = groups.groupBy("token").agg(F.max_by("root", F.struct("c", "root")).alias("main"), F.count("*").alias("g")).where("g > 1").select("token", "main")
+    known = lists.join(mains, "token").join(roots, "set_key").join(derived, "set_key", "left").checkpoint()
 
-    # A set looks for sets of at most its own size, in those blocks of a list that its position leaves open.
-    largest = F.least(F.col("n"), F.floor(F.col("left") * 180 / PERCENT).cast("long") - F.col("n"))
+    # Of two sets that aren't connected yet, one is outside the main group of their list. It looks for the other
+    # in those blocks of the list that its size and position leave open.
     smallest = F.ceil(F.col("n") * PERCENT / 100).cast("long")
-    probe = known.where(largest >= smallest).withColumn("block", F.explode(F.sequence(_size_block(smallest), _size_block(largest))))
+    largest = F.floor(F.col("left") * 180 / PERCENT).cast("long") - F.col("n")
+    probe = known.where((F.col("root") != F.col("main")) & (largest >= smallest))
+    probe = probe.withColumn("block", F.explode(F.sequence(_size_block(smallest), _size_block(largest))))
     index = known.withColumn("block", _size_block(F.col("n")))
     p, q = probe.alias("p"), index.alias("q")
     c = F.col
     open_pair = (
         (c("p.token") == c("q.token")) & (c("p.block") == c("q.block")) & (c("p.root") != c("q.root"))
-        & ((c("p.n") > c("q.n")) | ((c("p.n") == c("q.n")) & (c("p.set_key") > c("q.set_key"))))
+        & ((c("q.root") == c("q.main")) | (c("p.set_key") > c("q.set_key")))
         & (180 * F.least("p.left", "q.left") >= _required(c("p.n"), c("q.n")))
         & F.coalesce(
             (c("p.pivot") != c("q.pivot"))
@@ -284,7 +283,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
             F.lit(True),
         )
     )
-    rest = p.join(q, open_pair).select(c("p.set_key").alias("a"), c("q.set_key").alias("b")).distinct()
+    rest = p.join(q, open_pair).select(F.least("p.set_key", "q.set_key").alias("a"), F.greatest("p.set_key", "q.set_key").alias("b")).distinct()
     return answers.where(linked).select("a", "b").unionByName(compared(rest, table).where(linked).select("a", "b"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions.numbers import parse_us_percent
 from lobbylens.plans import streams
+from lobbylens.plans.senate import senate_xml_ingest
 from lobbylens.sources.house_xml import parse_house_xml
 from lobbylens.sources.senate_xml import expand_archives, filing_rows, parse_members
 from lobbylens.tables import read_table
@@ -59,3 +60,10 @@ def test_streams_read_tables_of_many_files(spark, small, scratch):
     records = spark.read.parquet(f"{out}/records")
     assert records.count() == records.select("document_id").distinct().count() > 0
     assert streams.house_file_stream(spark, scratch).count() == streams.house_file_stream(spark, small).count() > 0
+
+
+def test_second_ingest_keeps_the_type_of_year(spark, small, scratch):
+    first = senate_xml_ingest(spark, small, f"{scratch}/senate")
+    n = first.count()
+    again = senate_xml_ingest(spark, small, f"{scratch}/senate", "skip")
+    assert again.schema["year"].dataType.simpleString() == "string" and again.count() == n

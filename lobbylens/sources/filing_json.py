@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Older field names and their current names. Records use one layout or the other, never both
-# names in one object.
+# Older field names and their current names. Where an object has both, the current one wins.
 KEY_RENAMES = (
     ("amendment", "is_amendment"),
     ("registrant_contact", "registrant_contact_name"),
@@ -40,6 +39,7 @@ PREFIX_RENAMES = (("client_new_", "client_"),)
 OLD_LAYOUT_KEYS = ("report", "issue_code", "amendment", "registrant_email", "organization_lobbying_firm")
 OLD_LAYOUT_PREFIXES = ("client_new_",)
 
+_OLD_KEY = '"(?:' + "|".join([old for old, _ in KEY_RENAMES] + [old + r"\w+" for old, _ in PREFIX_RENAMES]) + r')"\s*:'
 _KEY = r'(?<![\\\w])"{name}"(\s*:)'
 
 
@@ -52,9 +52,29 @@ def count_keys(body: Column, pattern_name: str) -> Column:
     return F.regexp_count(body, F.lit(_key_re(pattern_name)))
 
 
+# Parts of a JSON text: a string, an object with up to two levels below it, and whatever stands between two
+# keys of the same object.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_OBJECT = r"\{(?:[^\"{}]++|" + _STRING + r")*+\}"
+_OBJECT = r"\{(?:[^\"{}]++|" + _STRING + "|" + _OBJECT + r")*+\}"
+_BETWEEN = r"(?:[^\"{},]++|,|" + _STRING + "|" + _OBJECT + ")*?"
+_VALUE = r"\s*:\s*(?:" + _STRING + "|" + _OBJECT + r"|[^\s,\"{}\[\]]++)\s*"
+
+
+def drop_superseded(body: Column) -> Column:
+    """JSON text without those older keys whose current name is in the same object."""
+    pairs = [(old, new, new) for old, new in KEY_RENAMES]
+    pairs += [(old + r"(\w+)", new + r"\1", new + r"(\w+)") for old, new in PREFIX_RENAMES]
+    for old, new, first in pairs:
+        body = F.regexp_replace(body, f'"{old}"{_VALUE},(?={_BETWEEN}"{new}"\\s*:)', "")
+        again = old.replace(r"(\w+)", r"\2")
+        body = F.regexp_replace(body, f'("{first}"\\s*:{_BETWEEN}),\\s*"{again}"{_VALUE}', "$1")
+    return body
+
+
 def upgrade_body(body: Column) -> Column:
     """JSON text with older keys renamed to the current layout; values are untouched."""
-    s = body
+    s = F.when(F.regexp_like(body, F.lit(_OLD_KEY)), drop_superseded(body)).otherwise(body)
     for old, new in KEY_RENAMES:
         s = F.regexp_replace(s, _key_re(old), f'"{new}"$1')
     for old, new in PREFIX_RENAMES:

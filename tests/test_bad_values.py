@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import json
 import os
 import zipfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions.numbers import parse_us_percent
 from lobbylens.plans import streams
 from lobbylens.plans.senate import senate_xml_ingest
+from lobbylens.sources.filing_json import upgrade_body
 from lobbylens.sources.house_xml import parse_house_xml
 from lobbylens.sources.senate_xml import expand_archives, filing_rows, parse_members
 from lobbylens.tables import read_table
@@ -62,6 +64,22 @@ def test_streams_read_tables_of_many_files(spark, small, scratch):
     assert streams.house_file_stream(spark, scratch).count() == streams.house_file_stream(spark, small).count() > 0
 
 
+def test_current_field_names_win_over_older_ones(spark):
+    bodies = {
+        '{"a": {"amendment": false, "x": "}\\"", "is_amendment": true}}': {"a": {"x": '}"', "is_amendment": True}},
+        '{"is_amendment": true, "l": [{"k": {"m": 1}}], "amendment": false}': {"is_amendment": True, "l": [{"k": {"m": 1}}]},
+        '{"report": {"report_year": "1"}, "report_type": {"year": "2"}}': {"report_type": {"year": "2"}},
+        '{"client_new_city": "old", "client_city": "new", "client_new_zip": "1"}': {"client_city": "new", "client_zip": "1"},
+        '{"client_city": "new", "client_new_city": "old"}': {"client_city": "new"},
+        '{"a": {"issue_code": "TAX"}, "b": {"general_issue_area": "BUD"}}': {"a": {"general_issue_area": "TAX"}, "b": {"general_issue_area": "BUD"}},
+    }
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", upgrade_body(F.col("body")).alias("new"))
+    for row in rows.collect():
+        pairs = json.loads(row.new, object_pairs_hook=lambda p: p)
+        assert len({k for k, _ in pairs}) == len(pairs)
+        assert json.loads(row.new) == bodies[row.body]
+
+
 def test_second_ingest_keeps_the_type_of_year(spark, small, scratch):
     first = senate_xml_ingest(spark, small, f"{scratch}/senate")
     n = first.count()

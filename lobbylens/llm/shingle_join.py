@@ -35,9 +35,9 @@ SLICE_BYTES = 3_000_000
 #: The members of longer index lists than this are first compared with so many pivots of the list.
 LONG_LIST, PIVOTS = 16, 8
 TOKENS_PER_PART = 1_500_000
-#: Up to so many chosen texts (16 bytes each) are sent to all executors; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-#: Sets up to this size are sent to all executors for comparing pairs; larger ones are joined by a shuffle.
+#: Up to so many chosen texts or pairs (16 bytes each) are sent to all executors; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
+#: The second sets of all pairs are sent to all executors up to this size; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 32_000_000
 MANY = np.int64(0)  # stands for an owner that is more than one set
 
@@ -219,10 +219,15 @@ def _required(n: Column, m: Column) -> Column:
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds the sizes and the overlap of the sets ``a`` and ``b``."""
+    """Adds the sizes and the overlap of the sets ``a`` and ``b``. Moves the pairs to the sets where they are few."""
     side = lambda c: sets.select(F.col("set_key").alias(c), F.col("n").alias("n_" + c), F.col("tokens").alias("t_" + c))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("t_a", "t_b")).cast("long").alias("overlap"))
+    pairs = pairs.checkpoint()
+    few = F.broadcast if pairs.count() <= BROADCAST_ROWS else lambda rows: rows
+    second = side("b").join(few(pairs.select("b").distinct()), "b", "left_semi").checkpoint()
+    if 8 * (second.agg(F.sum(F.size("t_b"))).first()[0] or 0) <= BROADCAST_BYTES:
+        second = F.broadcast(second)
+    both = side("a").join(few(pairs), "a").join(second, "b")
+    return both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("t_a", "t_b")).cast("long").alias("overlap")).checkpoint()
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
@@ -237,23 +242,26 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     frequent = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     # Shingles of one set only come first in the order, and can be left out.
     ordered = tokens.join(frequent.withColumn("df", F.col("df").cast("int")), "token").groupBy("set_key").agg(
-        F.sort_array(F.collect_list(F.struct("df", "token"))).alias("t")
+        F.sort_array(F.collect_list(F.struct("df", "token"))).alias("t"), F.sum(F.log2("df")).alias("weight")
     )
-    sets = ordered.join(sizes, "set_key").select("set_key", "n", F.col("t.token").alias("tokens")).where(100 * F.size("tokens") >= PERCENT * F.col("n")).checkpoint()
+    sets = ordered.join(sizes, "set_key").select("set_key", "n", F.col("t.token").alias("tokens"), (F.col("weight") / F.col("n")).alias("central")).where(100 * F.size("tokens") >= PERCENT * F.col("n")).checkpoint()
 
     least = F.ceil(F.col("n") * PERCENT / 100).cast("int")
     prefix = F.slice("tokens", 1, F.size("tokens") - least + 1)
-    table = F.broadcast(sets) if 8 * (sets.agg(F.sum(F.size("tokens"))).first()[0] or 0) <= BROADCAST_BYTES else sets
-    lists = sets.select("set_key", "n", (F.col("n") - F.size("tokens")).alias("alone"), F.posexplode(prefix).alias("at", "token"))
-    lists = lists.select("token", "set_key", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left")).checkpoint()
+    lists = sets.select("set_key", "n", "central", (F.col("n") - F.size("tokens")).alias("alone"), F.posexplode(prefix).alias("at", "token"))
+    lists = lists.select("token", "set_key", "n", "central", (F.col("n") - F.col("alone") - F.col("at")).alias("left")).checkpoint()
 
     linked = 180 * F.col("overlap") >= _required(F.col("n_a"), F.col("n_b"))
-    # One hash function per pivot: lists with much the same members choose the same pivots.
-    pivots = [F.min_by("set_key", F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)]
-    long = lists.groupBy("token").agg(F.count("*").alias("members"), F.array_distinct(F.array(*pivots)).alias("pivots")).where(F.col("members") > LONG_LIST)
-    asked = lists.join(long, "token").groupBy("set_key").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("b"))
+    # Near copies of one text have most in common with the copy that has the fewest changes of its own. The pivots
+    # are the sets with the most frequent shingles, one of each hash class, so that similar lists choose the same.
+    in_class = lambda i: F.when(F.pmod(F.xxhash64("set_key"), F.lit(PIVOTS)) == i, F.struct("central", "set_key"))
+    pivots = [F.max_by("set_key", in_class(i)) for i in range(PIVOTS)]
+    long = lists.groupBy("token").agg(F.count("*").alias("members"), F.array(*pivots).alias("pivots")).where(F.col("members") > LONG_LIST)
+    # Of the pivots of all its lists, a set is compared with those that most of them name.
+    usual = [F.mode(F.col("pivots")[i], True) for i in range(PIVOTS)]
+    asked = lists.join(long, "token").groupBy("set_key").agg(F.array_distinct(F.array(*usual)).alias("b"))
     asked = asked.select(F.col("set_key").alias("a"), F.explode("b").alias("b")).where("a != b")
-    answers = compared(asked, table).checkpoint()
+    answers = compared(asked, sets)
     merged = connected_components(answers.where(linked), "a", "b").withColumnRenamed("node", "set_key")
     roots = sets.select("set_key").join(merged, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("root")).checkpoint()
     # Each set keeps the answer of one pivot, to derive bounds for its other pairs from.
@@ -284,7 +292,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         )
     )
     rest = p.join(q, open_pair).select(F.least("p.set_key", "q.set_key").alias("a"), F.greatest("p.set_key", "q.set_key").alias("b")).distinct()
-    return answers.where(linked).select("a", "b").unionByName(compared(rest, table).where(linked).select("a", "b"))
+    return answers.where(linked).select("a", "b").unionByName(compared(rest, sets).where(linked).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

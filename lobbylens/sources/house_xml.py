@@ -63,14 +63,6 @@ HOUSE_LEAF_TAGS = (
     "contactPhone", "contactEmail",
 )
 
-# Wrapper elements whose children repeat; parsed as arrays and never left null.
-HOUSE_LIST_TAGS = (
-    "alis.ali_Code", "alis.ali_info", "alis.ali_info.lobbyists.lobbyist",
-    "alis.ali_info.specific_issues.description", "specific_issues.description",
-    "lobbyists.lobbyist", "affiliatedOrgs.affiliatedOrg", "foreignEntities.foreignEntity",
-    "inactive_lobbyists.inactive_lobbyist", "inactive_ALIs.inactive_ALI",
-)
-
 HOUSE_SCHEMA = T.StructType(
     [T.StructField(n, S) for n in HOUSE_LEAF_TAGS]
     + [

@@ -48,3 +48,11 @@ def test_value_and_format_checks(spark):
     formats = {(r["path"], r["format"]) for r in V.check_formats(p).collect()}
     assert ("registrant.registrant_contact_email", "email") in formats
     assert ("document_id", "uuid") in formats
+
+
+def test_blank_records_are_invalid(spark):
+    blank = {"document_id": " ", "client": {"client_name": ""}, "registrant": {"registrant_name": None}, "report_type": {"year": ""}}
+    named = {"document_id": "x", "client": {"client_name": "A"}, "registrant": {"registrant_name": "B"}, "report_type": {"year": "2010"}}
+    p = _records(spark, [("LD2", "Q1", json.dumps(blank)), ("LD2", "Q1", json.dumps(named))])
+    found = sorted((r["record_path"][-6:], r["path"]) for r in V.check_required(p).collect())
+    assert found == [("0.json", f) for f in ("client.client_name", "document_id", "registrant.registrant_name", "report_type.year")]

@@ -4,7 +4,8 @@ Words score positive and tags negative; words in navigation, adverts, forms or c
 too. One linear scan finds the contiguous region with the best sum. The weights of containers (an element
 name, class, id or role) come from pages that mark their article: how often such a container holds
 article words. Names that are usual for page furniture start with a negative weight, so that containers
-that no labelled page shows are known as well.
+that no labelled page shows are known as well; the labelled pages override them. Names on elements that hold
+the article, or most of the words, say nothing about it (``<body class="has-sidebar">``) and don't count.
 
 Within the region, white space inside a block becomes one space and blocks are joined by a line feed.
 Null and empty pages, and pages without any scoring text, give an empty text. Nothing is cut off, and
@@ -45,10 +46,30 @@ FURNITURE_NAMES = frozenset(
     "notice notification pagination pager popup promo promotion related reply replies respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe subscription teaser toolbar warning widget alert complementary contentinfo".split()
 )
+LISTED = frozenset((*FURNITURE_TAGS, "header", "hidden", *("." + x for x in FURNITURE_NAMES)))
+#: Names that count even on an element with most of the words. Forms may span a whole page.
+CERTAIN = FURNITURE_TAGS - {"form"} | {"hidden"}
 ARTICLE = "article"
 TAG_COST, FURNITURE = -0.1, -2.0
 
 
+class Element:
+    """An element with its own names, and in ``around`` also those of the elements it stands in.
+
+    ``words`` and ``prose`` count all its words and those outside links. ``place`` is 1 in the marked article, 2 in
+    other elements with the same mark and 0 elsewhere. ``telling`` are the names that count for its text.
+    """
+
+    __slots__ = ("around", "linked", "names", "parent", "place", "prose", "score", "tag", "telling", "words")
+
+    def __init__(self, parent: Element | None, tag: str, names: tuple[str, ...] = ()):
+        self.parent, self.tag, self.names = parent, tag, names
+        self.around = parent.around + names if parent else names
+        self.linked = tag in ("a", "button") or parent is not None and parent.linked
+        self.words = self.prose = self.place = 0
+        self.score, self.telling = 1.0, frozenset()
+
+
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
     """What identifies an element: its tag if that has a meaning, and parts of its class, id and role."""
     found = [tag] if tag in FURNITURE_TAGS or tag in ("header", "main", ARTICLE) else []
@@ -64,98 +85,141 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return tuple(found)
 
 
-def page_events(html: str | None) -> Iterator[tuple[str | None, str, tuple[str, ...]]]:
-    """Text runs ``(text, "", containers)`` and tags ``(None, tag, containers)`` in page order."""
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
-    around: tuple[str, ...] = ()
+def page_events(html: str | None) -> Iterator[tuple[str | None, str, Element]]:
+    """Text runs ``(text, "", element)`` and tags ``(None, tag, element)`` in page order."""
+    open_tags: list[str] = []
+    element = root = Element(None, "")
     at, html = 0, html or ""
     for m in TAG.finditer(html):
         if m.start() > at:
-            yield html[at : m.start()], "", around
+            yield html[at : m.start()], "", element
         at = m.end()
         tag = m[3] and m[3].lower()
         if not tag:
             continue
         if m[2]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
+            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i] == tag), None)
             if depth is not None:
-                yield None, tag, around
-                around = open_tags[depth][1]
+                yield None, tag, element
+                for _ in open_tags[depth:]:
+                    element = element.parent
                 del open_tags[depth:]
                 continue
         elif tag not in VOID and not (m[4] or "").endswith("/"):
             if tag == "body":
-                open_tags, around = [], ()
-            open_tags.append((tag, around))
+                open_tags, element = [], root
+            open_tags.append(tag)
             names = _names(tag, m[4])
-            if tag == "header" and (ARTICLE in around or "main" in around):
+            if tag == "header" and (ARTICLE in element.around or "main" in element.around):
                 names = names[1:]  # the heading of the article, not of the page
-            around = around + names if names else around
-        yield None, tag, around
+            element = Element(element, tag, names)
+        yield None, tag, element
     if at < len(html):
-        yield html[at:], "", around
-
-
-def _marked(events: list) -> str | None:
-    """The element by which this page marks its article, if it does."""
-    seen = {name for *_, around in events for name in around}
-    return ARTICLE if ARTICLE in seen else "main" if "main" in seen else None
+        yield html[at:], "", element
+
+
+def _survey(events: list) -> tuple[dict[Element, int], Element | None, set[Element]]:
+    """The elements with their first event, the marked article if there is one, and the elements that hold it.
+
+    Of several marked elements the longest is the article; each kind of furniture around one halves its length.
+    """
+    elements: dict[Element, int] = {}
+    for i, (text, _, element) in enumerate(events):
+        elements.setdefault(element, i)
+        if text:
+            n = len(text.split())
+            element.words += n
+            element.prose += 0 if element.linked else n
+    for e in reversed(elements):
+        if e.parent:
+            e.parent.words += e.words
+            e.parent.prose += e.prose
+    article, mark = None, ""
+    for mark in (ARTICLE, "main"):
+        if marked := [e for e in elements if mark in e.names]:
+            article = max(marked, key=lambda e: e.prose / 2 ** len(LISTED.intersection(e.parent.around)))
+            break
+    holders, e = set(), article
+    while e:
+        holders.add(e)
+        e = e.parent
+    whole = article or next(iter(elements), None)
+    while not article and whole and whole.parent:
+        whole = whole.parent
+    for e in elements:
+        if not e.parent:
+            continue
+        e.place = e.parent.place
+        if article and mark in e.names:
+            e.place = 1 if e is article or mark != ARTICLE else 2
+        names = e.names
+        if e in holders or e.tag in ("html", "body"):
+            names = ()
+        elif names and e.place == (article is not None) and 2 * e.prose > whole.prose:
+            names = CERTAIN.intersection(names)
+        elif article and mark in names:
+            names = set(names).difference(article.names)
+        e.telling = e.parent.telling.union(names) if names else e.parent.telling
+    return elements, article, holders
 
 
 def container_counts(htmls: list[str | None]) -> dict[str, list[int]]:
-    """By container: words inside and outside the article, over pages with a marked article."""
-    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    """By container: words inside and outside the article, over pages with a marked article.
+
+    The third number has the words inside that speak for an article: those outside links, in elements with at
+    least a tenth of it. Share buttons and sign-up lines stand in articles too.
+    """
+    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     for html in htmls:
-        events = list(page_events(html))
-        mark = _marked(events)
-        for text, _, around in events if mark else ():
-            if text and (n := len(text.split())):
-                for name in {*around}:
-                    counts[name][mark not in around] += n
+        elements, article, holders = _survey(list(page_events(html)))
+        for e in elements if article else ():
+            if e.words and e.place < 2 and e not in holders and e.tag not in ("html", "body"):
+                for name in {*e.names}:
+                    counts[name][1 - e.place] += e.words
+                    counts[name][2] += e.prose if e.place and 10 * e.prose >= article.prose else 0
     return counts
 
 
 def container_weights(counts: dict[str, list[int]]) -> dict[str, float]:
     """Negative for containers that hold words from outside the article; usual furniture starts low."""
-    weights = {name: FURNITURE for name in (*FURNITURE_TAGS, "header", "hidden", *("." + x for x in FURNITURE_NAMES))}
-    for name, (inside, outside) in counts.items():
-        if name not in weights and name not in (ARTICLE, "main") and outside > 20 * (inside + 1):
+    weights = dict.fromkeys(LISTED, FURNITURE)
+    for name, (inside, outside, prose) in counts.items():
+        if name in (ARTICLE, "main", "head", "hidden"):
+            continue
+        if outside > 20 * (inside + 1):
             weights[name] = FURNITURE
+        elif prose > max(outside, inside / 2):
+            weights.pop(name, None)
     return weights
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The best contiguous region of a page as text, one line for each block."""
     events = list(page_events(html))
-    mark = _marked(events)
-    memo: dict[tuple, float] = {}
-
-    def word_score(around: tuple[str, ...]) -> float:
-        lowest = min((weights.get(name, 0) for name in around), default=0)
-        return lowest if lowest < 0 else FURNITURE if mark and mark not in around else 1.0
-
-    best, span, total, start, scores = 0.0, (0, 0), 0.0, 0, []
-    for i, (text, _, around) in enumerate(events):
-        if around not in memo:
-            memo[around] = word_score(around)
-        score = memo[around]
-        scores.append(score)
-        if text is None:
-            value = TAG_COST + min(score, 0) / 10
+    elements, article, _ = _survey(events)
+    for e in elements:
+        lowest = min((weights.get(name, 0) for name in e.telling), default=0)
+        e.score = lowest if lowest < 0 else FURNITURE if article and not e.place else 1.0
+
+    best, span, total, start = 0.0, (0, 0), 0.0, 0
+    for i, (text, _, e) in enumerate(events):
+        if text is not None and e.score > 0:
+            value = max(len(text.split()), (not text.isspace()) * len(text) / 20)
+        elif text is None:
+            value = TAG_COST + min(e.score, 0) / 10
         else:
-            # Furniture inside an article is left out of its text, so passing it costs little.
-            value = max(score, 0) * max(len(text.split()), (not text.isspace()) * len(text) / 20) + min(score, 0) * (not text.isspace()) / 10
+            value = e.score * (not text.isspace()) / 10
         if total <= 0:
             total, start = 0.0, i
         total += value
         if total > best:
             best, span = total, (start, i + 1)
-    return _lines((e for e, s in zip(events[slice(*span)], scores[slice(*span)], strict=True) if s > 0 or e[0] is None))
+    return _lines(x for x in events[slice(*span)] if x[0] is None or x[2].score > 0)
 
 
 def page_text(html: str | None) -> str:
     """All visible text of a page, one line for each block."""
-    return _lines(e for e in page_events(html) if "head" not in e[2])
+    return _lines(e for e in page_events(html) if "head" not in e[2].around)
 
 
 def _lines(events: Iterator) -> str:
@@ -181,17 +245,17 @@ def learn_weights(pages: DataFrame, sample_rows: int = 2_000) -> dict[str, float
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = container_counts(batch.column(0).to_pylist())
-            inside, outside = zip(*counts.values(), strict=True) if counts else ((), ())
+            numbers = zip(*counts.values(), strict=True) if counts else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([*counts], pa.string()), pa.array(inside, pa.int64()), pa.array(outside, pa.int64())],
-                names=["name", "inside", "outside"],
+                [pa.array([*counts], pa.string()), *(pa.array(x, pa.int64()) for x in numbers)],
+                names=["name", "inside", "outside", "prose"],
             )
 
     rows = (
-        sample.mapInArrow(count, "name string, inside long, outside long")
-        .groupBy("name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
+        sample.mapInArrow(count, "name string, inside long, outside long, prose long")
+        .groupBy("name").agg(*(F.sum(c).alias(c) for c in ("inside", "outside", "prose"))).collect()
     )
-    return container_weights({r.name: [r.inside, r.outside] for r in rows})
+    return container_weights({r.name: [r.inside, r.outside, r.prose] for r in rows})
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], html: str = "html") -> DataFrame:

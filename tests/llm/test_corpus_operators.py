@@ -173,6 +173,27 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_extraction.main_text(None, weights) == html_extraction.main_text("<p></p>", weights) == ""
 
 
+def test_names_around_an_article_do_not_hide_it():
+    weights = html_extraction.container_weights({})
+    text = "<h1>Title</h1><p>Some real text of an article</p><p>and a second paragraph</p>"
+    lines = "Title\nSome real text of an article\nand a second paragraph"
+    sidebar = "<div class=sidebar><p>Other things</p></div>"
+    comment = "<ol class=comments><li class=comment><article><p>Nice post, and a few more words than it has itself, to be long</p></article></ol>"
+    for page in (
+        f"<body class='has-sidebar'><article class='post comments-open'>{text}</article>{sidebar}{comment}</body>",
+        f"<html class=widget><body class='has-sidebar'><form><div class='page-header'>{text}</div></form>{sidebar}</body>",
+        f"<body><article><div class='widget content'>{text}</div></article>{sidebar}</body>",
+    ):
+        assert html_extraction.main_text(page, weights) == lines
+
+
+def test_labelled_pages_override_usual_furniture_names():
+    marked = "<article><p>one two three four</p><div class=notice>five six seven</div><div class=share><a>Send it</a></div></article><div class=promo>Buy</div>"
+    weights = html_extraction.container_weights(html_extraction.container_counts([marked]))
+    assert ".notice" not in weights and {".share", ".promo"} <= weights.keys()
+    assert html_extraction.main_text(marked, weights) == "one two three four\nfive six seven"
+
+
 def test_digest_columns(spark, small):
     rows = sentencepiece_codec.document_tokens(spark, small).join(read_table(spark, small, "documents"), "doc_id").collect()
     assert all(r.decoded_sha256 == hashlib.sha256(r.text.encode()).hexdigest() for r in rows)

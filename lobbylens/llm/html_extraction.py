@@ -7,6 +7,8 @@ article words. Names that are usual for page furniture start with a negative wei
 that no labelled page shows are known as well; the labelled pages override them. Names on elements that hold
 the article, or most of the words, say nothing about it (``<body class="has-sidebar">``) and don't count.
 
+Furniture inside the article is left out of its text, but doesn't end it: passing it costs nothing.
+
 Within the region, white space inside a block becomes one space and blocks are joined by a line feed.
 Null and empty pages, and pages without any scoring text, give an empty text. Nothing is cut off, and
 unclosed or stray tags are tolerated.
@@ -49,6 +51,7 @@ FURNITURE_NAMES = frozenset(
 LISTED = frozenset((*FURNITURE_TAGS, "header", "hidden", *("." + x for x in FURNITURE_NAMES)))
 #: Names that count even on an element with most of the words. Forms may span a whole page.
 CERTAIN = FURNITURE_TAGS - {"form"} | {"hidden"}
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 ARTICLE = "article"
 TAG_COST, FURNITURE = -0.1, -2.0
 
@@ -193,6 +196,32 @@ def container_weights(counts: dict[str, list[int]]) -> dict[str, float]:
     return weights
 
 
+def _interruptions(events: list, elements: dict[Element, int]) -> set[Element]:
+    """Furniture between two pieces of content of one element, if one of them is a heading, paragraph or plain text."""
+    spans: dict[Element, list[float]] = {}
+
+    def widen(e: Element, span: list[float]) -> None:
+        old = spans.setdefault(e, [float("inf"), -1, float("inf"), -1])
+        old[:] = min(old[0], span[0]), max(old[1], span[1]), min(old[2], span[2]), max(old[3], span[3])
+
+    for i, (text, _, e) in enumerate(events):
+        if text and e.score > 0 and not text.isspace():
+            widen(e, [i, i, float("inf"), -1] if e.linked else [i, i, i, i])
+    for e in reversed(elements):
+        if e.parent and e in spans:
+            own = e.tag in PROSE or e.tag not in BLOCKS
+            widen(e.parent, spans[e] if own else [*spans[e][:2], float("inf"), -1])
+    found = set()
+    for e, at in elements.items():
+        if e.parent in found:
+            found.add(e)
+        elif e.score < 0 and e.parent in spans:
+            first, last, own_first, own_last = spans[e.parent]
+            if first < at < last and (own_first < at or own_last > at):
+                found.add(e)
+    return found
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The best contiguous region of a page as text, one line for each block."""
     events = list(page_events(html))
@@ -200,11 +229,14 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     for e in elements:
         lowest = min((weights.get(name, 0) for name in e.telling), default=0)
         e.score = lowest if lowest < 0 else FURNITURE if article and not e.place else 1.0
+    free = {e for e in elements if e.place} if article else _interruptions(events, elements)
 
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (text, _, e) in enumerate(events):
         if text is not None and e.score > 0:
             value = max(len(text.split()), (not text.isspace()) * len(text) / 20)
+        elif e in free:
+            value = 0.0
         elif text is None:
             value = TAG_COST + min(e.score, 0) / 10
         else:

@@ -194,6 +194,15 @@ def test_labelled_pages_override_usual_furniture_names():
     assert html_extraction.main_text(marked, weights) == "one two three four\nfive six seven"
 
 
+def test_furniture_inside_an_article_does_not_end_it():
+    weights = html_extraction.container_weights({})
+    links = lambda name, n: f"<ul class={name}>" + "<li><a href=x>Go there</a></li>" * n + "</ul>"
+    text = f"<h1>A title of five words</h1>{links('share', 4)}<p>{'word ' * 50}</p>{links('related', 12)}<p>The last paragraph.</p>"
+    lines = f"A title of five words\n{('word ' * 50).strip()}\nThe last paragraph."
+    for page in (f"<nav>Home</nav><article>{text}</article><footer>(c)</footer>", f"<nav>Home</nav><div>{text}</div><footer>(c)</footer>"):
+        assert html_extraction.main_text(page, weights) == lines
+
+
 def test_digest_columns(spark, small):
     rows = sentencepiece_codec.document_tokens(spark, small).join(read_table(spark, small, "documents"), "doc_id").collect()
     assert all(r.decoded_sha256 == hashlib.sha256(r.text.encode()).hexdigest() for r in rows)

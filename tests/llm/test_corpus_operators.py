@@ -152,6 +152,31 @@ def test_licences_need_their_sentences_in_order(spark):
     assert all(re.search(license_scan.ANCHORS, s) for s in license_scan.SENTENCES.values())
 
 
+def test_licence_notices_in_usual_wordings(spark):
+    gnu = "you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; {}"
+    grant, keep = license_scan.SENTENCES["mit-grant"], license_scan.SENTENCES["mit-keep"]
+    texts = {
+        "Licensed under the MIT License.": ["MIT"],
+        "This project is released under the MIT licence, see below": ["MIT"],
+        gnu.format("", "either version 2 of the License, or\n * (at your option) any later version."): ["GPL-2.0-or-later"],
+        gnu.format("", "version 2."): ["GPL-2.0-only"],
+        gnu.format("Lesser ", "either version 2.1 of the License, or (at your option) any later version."): ["LGPL-2.1-or-later"],
+        "Distributed under the GNU Affero General Public License v3.0": ["AGPL-3.0-only"],
+        "Licensed under GPLv3+.": ["GPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "License: ISC": ["ISC"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "Released under CC0.": ["CC0-1.0"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "https://creativecommons.org/licenses/by-nc-sa/3.0/": ["CC-BY-NC-SA-3.0"],
+        f"{grant.replace(' ', chr(10), 3)}:\n{keep}.": ["MIT"],
+        "She walked under the apache sky with no license.": [],
+        "Eine License mit Ausnahmen": [],
+    }
+    rows = license_scan.scan_licenses(spark.createDataFrame([*zip(texts)], "text string")).collect()
+    assert {r.text: r.licenses for r in rows} == texts
+
+
 def test_text_statistics_and_rules(spark, odd):
     text = "a b c d e\nx a b c d e\na b c d e\n#"
     assert quality_rules.text_statistics(text)[:5] == [17, 17, 1, 1, 15]

@@ -86,6 +86,18 @@ def test_shards_are_even_and_keep_copies_together(spark, data_dir, none):
     assert kd_sharding.shard_by_metadata(kd_sharding.with_metadata(none), shards=4).count() == 0
 
 
+def test_many_copies_leave_the_other_shards_even(spark):
+    # Made-up texts: copies of one hold a third of all bytes, copies of two others half a shard each.
+    rows = spark.range(8000).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
+    copies = spark.range(4000).select("id", F.repeat(F.lit("same"), 27).alias("text")).unionAll(spark.range(500).select("id", F.repeat(F.lit("b"), 54).alias("text")))
+    copies = copies.unionAll(spark.range(500).select("id", F.repeat(F.lit("c"), 54).alias("text")))
+    placed = kd_sharding.shard_by_metadata(kd_sharding.with_metadata(rows.unionAll(copies)), shards=16).toPandas()
+    sizes = placed.groupby("shard")["size"].sum().sort_values()
+    assert len(placed) == 13_000 and len(sizes) == 16
+    assert placed.groupby(["text_crc32", "size"]).shard.nunique().max() == 1
+    assert sizes.iloc[-1] == 4000 * 109 and sizes.iloc[-2] - sizes.iloc[0] < 0.03 * sizes.iloc[0]
+
+
 def test_leaks_equal_a_plain_search(spark, odd):
     phrase = " ".join(f"k{i}" for i in range(14))
     texts = [*ODD, (7, f"x {phrase.upper()} y"), (8, f"{phrase[:-4]}, {phrase}"), (9, "é One, two"), (None, phrase)]

@@ -1,7 +1,8 @@
 """Exact similarity join of texts by the Jaccard similarity of their word shingles.
 
-Two texts link when their sets of five-word shingles have a similarity of at least 0.8. The join finds
-every such link between different sets, without comparing all pairs:
+Two texts link when their sets of five-word shingles have a similarity of at least 0.8. The join
+returns links that connect all such texts, so its groups are exact. It doesn't list all similar pairs: one that
+earlier links connect already is not compared. The steps are:
 
 1. Equal sets are one class, and are joined once.
 2. A set can only have a partner if four fifths of its shingles occur in other sets too. Shingles are

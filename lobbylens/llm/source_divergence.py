@@ -30,9 +30,8 @@ from ..tables import read_table
 
 WORD = re.compile(rb"[A-Za-z\x80-\xff]+")
 #: Words held in memory before their counts are passed on.
-HELD_WORDS = 200_000
+HELD_WORDS = 500_000
 COUNTS = "lang string, source string, term string, n long, n_docs long"
-WHOLE = "decimal(38,0)"
 
 
 def collapse_copies(docs: DataFrame) -> DataFrame:
@@ -47,38 +46,42 @@ def collapse_copies(docs: DataFrame) -> DataFrame:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and documents ``n_docs`` of each word by language and source, from collapsed texts."""
+    """Occurrences ``n`` and documents ``n_docs`` of each word by language and source, from collapsed texts.
+
+    Each task sums what it can hold, so words cross the network once, to where all sources of a word meet.
+    """
     ship_package(texts.sparkSession)
 
-    def rows(held: dict) -> pa.RecordBatch:
-        keys = list(held)
-        columns = [pa.array([k[i] for k in keys], pa.string()) for i in (0, 1)]
-        terms = pa.array([k[2].decode() for k in keys], pa.string())
-        counts = [pa.array([v[i] for v in held.values()], pa.int64()) for i in (0, 1)]
-        return pa.RecordBatch.from_arrays([*columns, terms, *counts], names=["lang", "source", "term", "n", "n_docs"])
+    def rows(held: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (counts, n_docs) in held.items():
+            terms = pa.array([t.decode() for t in counts], pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(terms), pa.string()) for name in (lang, source)]
+                + [terms, pa.array(counts.values(), pa.int64()), pa.array([n_docs[t] for t in counts], pa.int64())],
+                names=["lang", "source", "term", "n", "n_docs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict = {}
+        held, size = {}, 0
         for batch in batches:
             for lang, text, copies in zip(*(batch.column(c) for c in ("lang", "text", "copies"))):
-                lang, copies = lang.as_py(), copies.as_py()
-                words = Counter(WORD.findall(text.as_py().encode().lower()))
-                for copy in copies:
-                    source, n_copies = copy["source"], copy["n"]
-                    for term, n in words.items():
-                        sums = held.get((lang, source, term))
-                        if sums is None:
-                            held[lang, source, term] = [n * n_copies, n_copies]
-                        else:
-                            sums[0] += n * n_copies
-                            sums[1] += n_copies
-                    if len(held) > HELD_WORDS:
-                        yield rows(held)
-                        held = {}
-        if held:
-            yield rows(held)
-
-    return texts.mapInArrow(count, COUNTS).groupBy("lang", "source", "term").agg(
+                lang, words = lang.as_py(), WORD.findall(text.as_py().encode().lower())
+                distinct = Counter(words)
+                for source, n_copies in ((c["source"], c["n"]) for c in copies.as_py()):
+                    counts, n_docs = held.setdefault((lang, source), (Counter(), Counter()))
+                    size -= len(counts)
+                    if n_copies == 1:
+                        counts.update(words)
+                        n_docs.update(distinct.keys())
+                    else:
+                        counts.update({t: n * n_copies for t, n in distinct.items()})
+                        n_docs.update(dict.fromkeys(distinct, n_copies))
+                    size += len(counts)
+                    if size > HELD_WORDS:
+                        yield from rows(held)
+                        held, size = {}, 0
+        yield from rows(held)
+
+    return texts.mapInArrow(count, COUNTS).repartition("lang", "term").groupBy("lang", "source", "term").agg(
         F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
@@ -96,15 +99,13 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top_terms: int
     """``lang, source, part, item, value, rank``: each other source (``pair``), and the words that a source overuses (``term``)."""
     spark = docs.sparkSession
     base = work_path(spark, "source_divergence")
-    word_counts(collapse_copies(docs)).write.parquet(f"{base}/counts")
-    counts = spark.read.parquet(f"{base}/counts")
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs"))
-    in_lang.where(F.col("n_docs") >= least_documents).select("lang", "term", "lang_n").write.parquet(f"{base}/terms")
-    terms = spark.read.parquet(f"{base}/terms")
-    langs = terms.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_n").alias("lang_total"))
-
-    counts.join(terms, ["lang", "term"]).write.parquet(f"{base}/kept")
+    word = Window.partitionBy("lang", "term")
+    kept = word_counts(collapse_copies(docs)).select(
+        "lang", "source", "term", "n", F.sum("n").over(word).alias("lang_n"), F.sum("n_docs").over(word).alias("lang_docs"),
+        (F.col("source") == F.min("source").over(word)).alias("is_first"))
+    kept.where(F.col("lang_docs") >= least_documents).drop("lang_docs").write.parquet(f"{base}/kept")
     kept = spark.read.parquet(f"{base}/kept")
+    langs = kept.groupBy("lang").agg(F.count_if("is_first").alias("n_terms"), F.sum("n").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own_terms"))
     groups = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
     groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)

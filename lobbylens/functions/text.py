@@ -106,3 +106,14 @@ def bind(c: Column, fn) -> Column:
 def join_nonblank(parts: list[Column], sep: str) -> Column:
     """Join the parts that are neither null nor blank with ``sep``; '' when none is left."""
     return F.array_join(F.filter(F.array(*parts), lambda x: x.isNotNull() & (strip_unicode_ws(x) != "")), sep)
+
+
+def last_word(c: Column) -> Column:
+    """What follows the last space, as 'TAX' in '15. General issue area code TAX'."""
+    return F.substring_index(F.trim(c), " ", -1)
+
+
+def after_first_word(c: Column) -> Column:
+    """What follows the first space, as 'New York' in 'City New York'; null for a single word."""
+    s = F.trim(c)
+    return F.when(F.instr(s, " ") > 0, F.trim(F.substring(s, F.instr(s, " ") + 1, F.length(s))))

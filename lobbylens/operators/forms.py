@@ -9,6 +9,9 @@ row and hold a nested table of lobbyists.
 Everything here joins element rows to their parents within one page and aggregates per page,
 so the work is keyed by page and spread evenly whatever the data. The result has the scraped
 record shape of :data:`lobbylens.sources.filing_json.LD1_SCHEMA` and ``LD2_SCHEMA``.
+
+Lines of a form that were left unused give no record. A record that lacks a cell or its second
+row is kept with what it has, and each gap is listed with its path.
 """
 
 from __future__ import annotations
@@ -18,35 +21,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import parse_us_number, parse_us_percent
-from ..functions.text import clean_text
-
-# Cells of one record of each group, in page order. Two-row groups list both rows' cells.
-GROUP_FIELDS = {
-    "lobbyists": ("lobbyist_first_name", "lobbyist_last_name", "lobbyist_suffix", "lobbyist_covered_official_position"),
-    "lobbying_issues": ("general_issue_area",),
-    "affiliated_organizations": (
-        "affiliated_organization_name", "affiliated_organization_address", "affiliated_organization_city",
-        "affiliated_organization_state", "affiliated_organization_zip", "affiliated_organization_country",
-        "affiliated_organization_ppb_city", "affiliated_organization_ppb_state", "affiliated_organization_ppb_country",
-    ),
+from ..functions.text import after_first_word, clean_text, last_word, nonblank
+
+AFFILIATE_ROWS = (
+    ("affiliated_organization_name", "affiliated_organization_address", "affiliated_organization_city",
+     "affiliated_organization_state", "affiliated_organization_zip"),
+    ("affiliated_organization_country", "affiliated_organization_ppb_city", "affiliated_organization_ppb_state",
+     "affiliated_organization_ppb_country"),
+)
+ENTITY_ROW = ("foreign_entity_name", "foreign_entity_address", "foreign_entity_city", "foreign_entity_state", "foreign_entity_country")
+# Fields of one record of each group, by page row and cell. Reports print one more cell of a foreign entity.
+GROUP_ROWS = {
+    "lobbyists": (("lobbyist_first_name", "lobbyist_last_name", "lobbyist_suffix", "lobbyist_covered_official_position"),),
+    "lobbying_issues": (("general_issue_area",),),
+    "affiliated_organizations": AFFILIATE_ROWS,
     "foreign_entities": (
-        "foreign_entity_name", "foreign_entity_address", "foreign_entity_city", "foreign_entity_state",
-        "foreign_entity_country", "foreign_entity_ppb_city", "foreign_entity_ppb_country",
-        "foreign_entity_amount", "foreign_entity_ownership_percentage",
-    ),
-    "removed_lobbyists": ("lobbyist_first_name", "lobbyist_last_name", "lobbyist_suffix"),
-    "removed_lobbying_issues": ("general_issue_area",),
-    "removed_affiliated_organizations": ("affiliated_organization_name",),
-    "removed_foreign_entities": ("foreign_entity_name",),
-    "activity_lobbyists": (
-        "lobbyist_first_name", "lobbyist_last_name", "lobbyist_suffix", "lobbyist_covered_official_position",
-        "lobbyist_is_new",
-    ),
+        ENTITY_ROW, ("foreign_entity_ppb_city", "foreign_entity_ppb_country", "foreign_entity_amount", "foreign_entity_ownership_percentage")),
+    "removed_lobbyists": (("lobbyist_first_name", "lobbyist_last_name"),),
+    "removed_lobbying_issues": (("general_issue_area",),),
+    "added_affiliated_organizations": AFFILIATE_ROWS,
+    "removed_affiliated_organizations": (("affiliated_organization_name",),),
+    "added_foreign_entities": (
+        ENTITY_ROW,
+        ("foreign_entity_ppb_city", "foreign_entity_ppb_state", "foreign_entity_ppb_country", "foreign_entity_amount",
+         "foreign_entity_ownership_percentage")),
+    "removed_foreign_entities": (("foreign_entity_name",),),
 }
-GROUP_FIELDS["added_affiliated_organizations"] = GROUP_FIELDS["affiliated_organizations"]
-GROUP_FIELDS["added_foreign_entities"] = GROUP_FIELDS["foreign_entities"]
-# Groups printed over two table rows per record.
-TWO_ROW_GROUPS = ("affiliated_organizations", "foreign_entities", "added_affiliated_organizations", "added_foreign_entities")
+ACTIVITY_LOBBYIST = (
+    "lobbyist_first_name", "lobbyist_last_name", "lobbyist_suffix", "lobbyist_covered_official_position", "lobbyist_is_new")
+# In these groups the place-of-business cells start with a printed label.
+LABELLED_GROUPS = ("added_affiliated_organizations", "added_foreign_entities")
+ERRORS = "array<struct<path:string,error:string>>"
 
 
 def field_name(label: Column) -> Column:
@@ -56,9 +61,35 @@ def field_name(label: Column) -> Column:
     return F.regexp_replace(F.trim(s), r"[^a-z0-9]+", "_")
 
 
-def strip_issue_label(text: Column) -> Column:
-    """An issue cell such as '15. General issue area code TAX' gives its last word."""
-    return F.substring_index(F.trim(text), " ", -1)
+def strip_labels(df: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Separates values from their printed labels: per column, keep the ``last`` word, or what comes ``after`` the first."""
+    keep = {"last": last_word, "after": after_first_word}
+    return df.withColumns({name: keep[rule](F.col(name)) for name, rule in rules.items()})
+
+
+def is_unused(value: Column, kind: T.DataType) -> Column:
+    """Whether a value of this type holds nothing: null, blank, false, 0, empty, or a record of such values."""
+    if isinstance(kind, T.StructType):
+        unused = F.lit(True)
+        for f in kind.fields:
+            unused = unused & is_unused(value[f.name], f.dataType)
+    elif isinstance(kind, T.ArrayType):
+        unused = F.size(value) == 0
+    elif isinstance(kind, T.StringType):
+        unused = ~nonblank(value)
+    elif isinstance(kind, T.BooleanType):
+        unused = ~value
+    elif isinstance(kind, T.NumericType):
+        unused = value == 0
+    else:
+        unused = value.isNull()
+    return value.isNull() | unused
+
+
+def drop_blank_records(df: DataFrame, column: str) -> DataFrame:
+    """Removes the records of an array column that hold nothing."""
+    kind = df.schema[column].dataType.elementType
+    return df.withColumn(column, F.filter(column, lambda r: ~is_unused(r, kind)))
 
 
 def page_cells(nodes: DataFrame) -> DataFrame:
@@ -106,93 +137,77 @@ def section_fields(cells: DataFrame) -> DataFrame:
     return labels.join(values, ["page_id", "row_id"])
 
 
-def group_records(cells: DataFrame, group: str, table_col: str = "table_name") -> DataFrame:
-    """Records of a group table: ``page_id, table_id, row_id, record, fields...`` (record 0-based)."""
-    names = GROUP_FIELDS[group]
-    two = group in TWO_ROW_GROUPS
-    g = cells.where((F.col("table_class") == "group") & (F.col(table_col) == group))
-    rw = Window.partitionBy("page_id", "table_id").orderBy("row_id")
-    row_no = g.select("page_id", "table_id", "row_id").distinct().withColumn("i", F.row_number().over(rw) - 1)
-    g = g.join(row_no, ["page_id", "table_id", "row_id"])
-    first_row_cells = len(names) - len(names) // 2 if two else len(names)
-    if two:
-        first_row_cells = {"affiliated_organizations": 5, "foreign_entities": 5}.get(group.replace("added_", ""), first_row_cells)
-    rec = F.floor(F.col("i") / 2) if two else F.col("i")
-    slot = F.when(F.col("i") % 2 == 1, F.col("cell") + first_row_cells).otherwise(F.col("cell")) if two else F.col("cell")
-    g = g.select("page_id", "table_id", "row_id", rec.cast("int").alias("record"), slot.alias("slot"), "text", "checked", "is_box")
-    aggs = []
-    for k, name in enumerate(names, start=1):
-        v = F.when(F.col("is_box"), F.col("checked").cast("string")).otherwise(F.col("text"))
-        aggs.append(F.max(F.when(F.col("slot") == k, v)).alias(name))
-    return g.groupBy("page_id", "table_id", "record").agg(F.min("row_id").alias("row_id"), *aggs)
-
-
-def _collect(records: DataFrame, names, types: dict[str, str]) -> DataFrame:
-    def typed(n: str) -> Column:
-        t = types.get(n, "string")
-        if t == "boolean":
-            return (F.col(n) == "true").alias(n)
-        if t == "double":
-            parse = parse_us_percent if n.endswith("percentage") else parse_us_number
-            return parse(F.col(n)).cast("double").alias(n)
-        return F.col(n).alias(n)
-
-    return records.groupBy("page_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("record").alias("_r"), *[typed(n) for n in names]))).alias("items"))
-
-
-def _drop_key(items: Column, names) -> Column:
-    return F.transform(items, lambda x: F.struct(*[x[n].alias(n) for n in names]))
+def group_records(cells: DataFrame) -> DataFrame:
+    """Records of all group tables: ``page_id, group, table_id, record, values, missing``.
+
+    Rows of a table are paired by their running number, so a record whose second row is missing still
+    appears. ``values`` maps fields to text; ``missing`` lists the fields without a cell, or the second row.
+    """
+    g = cells.where((F.col("table_class") == "group") & F.col("table_name").isin(*GROUP_ROWS))
+    fields = F.create_map(*(x for name, rows in GROUP_ROWS.items() for x in (F.lit(name), F.array(*(F.array(*map(F.lit, r)) for r in rows)))))
+    row = F.dense_rank().over(Window.partitionBy("page_id", "table_id").orderBy("row_id")) - 1
+    g = g.withColumns({"row": row, "fields": fields[F.col("table_name")]})
+    g = g.withColumn("half", F.pmod("row", F.size("fields"))).withColumn("field", F.get(F.get("fields", F.col("half")), F.col("cell") - 1))
+    text = (
+        F.when(F.col("is_box"), F.col("checked").cast("string"))
+        .when(F.col("table_name").isin(*LABELLED_GROUPS) & F.col("field").contains("_ppb_"), after_first_word(F.col("text")))
+        .when(F.col("field") == "general_issue_area", last_word(F.col("text")))
+        .otherwise(F.col("text"))
+    )
+    records = g.where(F.col("field").isNotNull()).groupBy(
+        "page_id", F.col("table_name").alias("group"), "table_id", F.floor(F.col("row") / F.size("fields")).cast("int").alias("record")
+    ).agg(F.map_from_entries(F.collect_list(F.struct("field", text))).alias("values"), F.max("half").alias("last"), F.first("fields").alias("fields"))
+    gaps = F.filter(F.flatten("fields"), lambda f: ~F.map_contains_key("values", f))
+    missing = F.when(F.col("last") < F.size("fields") - 1, F.array(F.lit("second row"))).otherwise(gaps)
+    return records.select("page_id", "group", "table_id", "record", "values", missing.alias("missing"))
+
+
+def _typed(text: Column, name: str, kind: T.DataType) -> Column:
+    if isinstance(kind, T.BooleanType):
+        return text == "true"
+    if isinstance(kind, T.DoubleType):
+        return (parse_us_percent if name.endswith("percentage") else parse_us_number)(text).cast("double")
+    return text
 
 
 def extract_records(nodes: DataFrame, pages: DataFrame, schema: T.StructType) -> DataFrame:
     """Scraped records of the given pages in the shape of ``schema``.
 
-    ``pages`` has ``page_id`` and ``document_id``; returns ``page_id, document_id, record``.
+    ``pages`` has ``page_id`` and ``document_id``; returns ``page_id, document_id, record, errors``, the last a
+    list of the gaps found in repeating groups, by path.
     """
     cells = page_cells(nodes).checkpoint()
-    fields = section_fields(cells)
-    out = pages.select("page_id", "document_id")
-    section_cols = []
-    for sec in schema.fields:
-        if sec.name == "document_id":
-            continue
-        st = sec.dataType
-        scalars = [f for f in st.fields if not isinstance(f.dataType, T.ArrayType)]
-        aggs = []
-        for f in scalars:
-            hit = (F.col("section") == sec.name) & (F.col("field") == f.name)
-            if isinstance(f.dataType, T.BooleanType):
-                aggs.append(F.max(F.when(hit, F.col("checked"))).alias(f"{sec.name}.{f.name}"))
-            elif isinstance(f.dataType, T.DoubleType):
-                aggs.append(F.max(F.when(hit, parse_us_number(F.col("text")).cast("double"))).alias(f"{sec.name}.{f.name}"))
-            else:
-                aggs.append(F.max(F.when(hit, F.col("text"))).alias(f"{sec.name}.{f.name}"))
-        if aggs:
-            part = fields.where(F.col("section") == sec.name).groupBy("page_id").agg(*aggs)
-            out = out.join(part, "page_id", "left")
-        for f in st.fields:
-            if isinstance(f.dataType, T.ArrayType):
-                et = f.dataType.elementType
-                names = [x.name for x in et.fields]
-                types = {x.name: x.dataType.simpleString() for x in et.fields}
-                if f.name == "lobbying_activities":
-                    coll = activities(cells, et)
-                else:
-                    g = group_records(cells, f.name)
-                    g = g.select("page_id", "record", *[F.col(n) if n in g.columns else F.lit(None).cast("string").alias(n) for n in names])
-                    coll = _collect(g, names, types).select("page_id", _drop_key(F.col("items"), names).alias("items"))
-                out = out.join(coll.withColumnRenamed("items", f"{sec.name}.{f.name}"), "page_id", "left")
-        section_cols.append(sec)
-    record = F.struct(
-        F.col("document_id").alias("document_id"),
-        *[F.struct(*[
-            (F.coalesce(F.col(f"`{sec.name}.{f.name}`"), F.array()) if isinstance(f.dataType, T.ArrayType)
-             else F.col(f"`{sec.name}.{f.name}`")).cast(f.dataType).alias(f.name)
-            for f in sec.dataType.fields
-        ]).alias(sec.name) for sec in section_cols],
-    )
-    return out.select("page_id", "document_id", record.alias("record"))
+    sections = [f for f in schema.fields if isinstance(f.dataType, T.StructType)]
+    value = F.when(F.col("is_box"), F.col("checked").cast("string")).otherwise(F.col("text"))
+    fields = section_fields(cells).groupBy("page_id").agg(*(
+        F.max(F.when((F.col("section") == s.name) & (F.col("field") == f.name), value)).alias(f"{s.name}.{f.name}")
+        for s in sections for f in s.dataType.fields if not isinstance(f.dataType, T.ArrayType)))
+    entries = F.struct("group", "table_id", "record", "missing", F.map_entries("values").alias("entries"))  # maps can't be sorted
+    groups = group_records(cells).groupBy("page_id").agg(F.transform(
+        F.array_sort(F.collect_list(entries)), lambda g: g.withField("values", F.map_from_entries(g["entries"]))).alias("groups"))
+    out = pages.select("page_id", "document_id").join(fields, "page_id", "left").join(groups, "page_id", "left")
+    section_of = {f.name: s.name for s in sections for f in s.dataType.fields if isinstance(f.dataType, T.ArrayType)}
+    if "lobbying_activities" in section_of:
+        kind = schema["lobbying_activities"].dataType["lobbying_activities"].dataType.elementType
+        out = out.join(activities(cells, kind), "page_id", "left")
+
+    def value_of(section: str, f: T.StructField) -> Column:
+        if f.name == "lobbying_activities":
+            items = F.coalesce("activities", F.array())
+        elif isinstance(f.dataType, T.ArrayType):
+            kind = f.dataType.elementType
+            mine = F.filter(F.coalesce("groups", F.array()), lambda g: g["group"] == f.name)
+            items = F.transform(mine, lambda g: F.struct(*(_typed(g["values"][x.name], x.name, x.dataType).alias(x.name) for x in kind.fields)))
+        else:
+            return _typed(F.col(f"`{section}.{f.name}`"), f.name, f.dataType).cast(f.dataType).alias(f.name)
+        return F.filter(items, lambda r: ~is_unused(r, f.dataType.elementType)).cast(f.dataType).alias(f.name)
+
+    record = F.struct("document_id", *(F.struct(*(value_of(s.name, f) for f in s.dataType.fields)).alias(s.name) for s in sections))
+    places = F.create_map(*(F.lit(x) for name, section in section_of.items() for x in (name, f"{section}.{name}")))
+    gaps = F.flatten(F.transform(F.coalesce("groups", F.array()), lambda g: F.transform(g["missing"], lambda m: F.struct(
+        F.concat_ws(".", places[g["group"]], g["record"].cast("string"), F.when(m != "second row", m)).alias("path"),
+        F.when(m == "second row", "missing row").otherwise("missing cell").alias("error")))))
+    return out.select("page_id", "document_id", record.alias("record"), gaps.cast(ERRORS).alias("errors"))
 
 
 def activities(cells: DataFrame, activity_type: T.StructType) -> DataFrame:
@@ -215,12 +230,12 @@ def activities(cells: DataFrame, activity_type: T.StructType) -> DataFrame:
         return F.max(F.when((F.col("n_cells") == 2) & (label == name), v)).alias(name)
 
     acts = rows.groupBy("page_id", "record").agg(
-        F.max(F.when(start, strip_issue_label(F.col("c1")))).alias("general_issue_area"),
+        F.max(F.when(start, last_word(F.col("c1")))).alias("general_issue_area"),
         pick("specific_issues"), pick("houses_and_agencies_none", True), pick("houses_and_agencies"),
         pick("foreign_entity_interest_none", True), pick("foreign_entity_interest"),
         F.max("nested_table").alias("nested_table"),
     )
-    lob_names = GROUP_FIELDS["activity_lobbyists"]
+    lob_names = ACTIVITY_LOBBYIST
     lob_cells = cells.where(F.col("table_class") == "group").join(
         acts.select("page_id", F.col("nested_table").alias("table_id"), F.col("record").alias("activity")),
         ["page_id", "table_id"])
@@ -240,6 +255,6 @@ def activities(cells: DataFrame, activity_type: T.StructType) -> DataFrame:
         (F.transform(F.coalesce(F.col("lobbyists"), F.array()), lambda x: F.struct(*[x[y.name].alias(y.name) for y in lob_type.fields]))
          if f.name == "lobbyists" else F.col(f.name)).alias(f.name)
         for f in activity_type.fields])
-    coll = acts.groupBy("page_id").agg(F.array_sort(F.collect_list(item)).alias("items"))
     names = [f.name for f in activity_type.fields]
-    return coll.select("page_id", _drop_key(F.col("items"), names).alias("items"))
+    items = F.array_sort(F.collect_list(item))
+    return acts.groupBy("page_id").agg(F.transform(items, lambda x: F.struct(*(x[n].alias(n) for n in names))).alias("activities"))

@@ -22,10 +22,9 @@ LAST_SECTION = {"LD1": "signature", "LD2": "registration_update"}
 
 
 def current_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each document (ties by greater fetch_id)."""
-    cols = [c for c in pages.columns if c != "document_id"]
-    return pages.groupBy("document_id").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("p")).select("document_id", "p.*")
+    """The latest fetch of each document (ties by greater fetch_id), found without moving any page."""
+    latest = pages.groupBy("document_id").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+    return pages.join(latest, ["document_id", "fetch_id"], "left_semi")
 
 
 def shred_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,9 +39,10 @@ def shred_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_form(pages: DataFrame, form: str) -> DataFrame:
-    """Records of one form from its pages: ``fetch_id, document_id, path, form, year, period, ok, error, record``.
+    """Records of one form from its pages: ``fetch_id, document_id, path, form, year, period, posted_at, ok, error, record, errors``.
 
-    A page is not ok when its last section is missing (a truncated page) or it names no document.
+    A page is not ok when its last section is missing (a truncated page) or it names no document. ``errors``
+    lists the gaps in repeating groups of pages that are ok.
     """
     spark = pages.sparkSession
     checkpoint_dir(spark)
@@ -52,14 +52,14 @@ def extract_form(pages: DataFrame, form: str) -> DataFrame:
         F.min(F.col("attrs")["value"]).alias("page_document_id"))
     last = nodes.where((F.col("tag") == "table") & (F.col("attrs")["id"] == LAST_SECTION[form])).select(
         "page_id").distinct().withColumn("complete", F.lit(True))
-    meta = mine.select(F.col("fetch_id").alias("page_id"), "document_id", "path", "form", "year", "period").join(
+    meta = mine.select(F.col("fetch_id").alias("page_id"), "document_id", "path", "form", "year", "period", "posted_at").join(
         doc_ids, "page_id", "left").join(last, "page_id", "left")
     schema = spark.createDataFrame([], LD1_SCHEMA if form == "LD1" else LD2_SHAPE).schema
     recs = extract_records(nodes, meta.select("page_id", F.coalesce("page_document_id", "document_id").alias("document_id")), schema)
     ok = F.coalesce(F.col("complete"), F.lit(False)) & F.col("page_document_id").isNotNull()
     return meta.join(recs.drop("document_id"), "page_id", "left").select(
-        F.col("page_id").alias("fetch_id"), "document_id", "path", "form", "year", "period", ok.alias("ok"),
-        F.when(~ok, F.lit("incomplete page")).alias("error"), "record")
+        F.col("page_id").alias("fetch_id"), "document_id", "path", "form", "year", "period", "posted_at", ok.alias("ok"),
+        F.when(~ok, F.lit("incomplete page")).alias("error"), "record", F.when(ok, F.col("errors")).alias("errors"))
 
 
 def extract_registrations(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +72,21 @@ def extract_reports(spark: SparkSession, folder: str) -> DataFrame:
     return extract_form(current_pages(read_table(spark, folder, "form_pages")), "LD2")
 
 
+def extract_registration_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The full LD-2 record of the current fetch of every report page whose registration update is filled in."""
+    return extract_form(current_pages(read_table(spark, folder, "report_update_pages")), "LD2")
+
+
 def _extracted(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of both forms as extractor JSON rows, and the pages that failed."""
-    cols = ["fetch_id", "document_id", "path", "form", "year", "period", "ok", "error",
+    cols = ["fetch_id", "document_id", "path", "form", "year", "period", "ok", "error", "errors",
             F.to_json("record", {"ignoreNullFields": "false"}).alias("body")]
     both = extract_form(pages, "LD1").select(*cols).unionByName(extract_form(pages, "LD2").select(*cols))
     good = both.where("ok").select(
         output_path_of_page(F.col("path")).alias("record_path"), "document_id", "form", "year", "period", "body")
-    return good, both.where(~F.col("ok")).select(F.lit("html_extract").alias("stage"), "path", "error")
+    gaps = both.select("path", F.explode("errors").alias("e")).select("path", F.concat_ws(" ", "e.error", "e.path").alias("error"))
+    failed = both.where(~F.col("ok")).select("path", "error").unionByName(gaps)
+    return good, failed.select(F.lit("html_extract").alias("stage"), "path", "error")
 
 
 def batch_extractor(out: str) -> Callable[[DataFrame, int], None]:

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import types as T
+
 from lobbylens.operators import contracts as V
 from lobbylens.operators import records as R
 from lobbylens.sources.filing_json import parse_records
@@ -56,3 +58,51 @@ def test_blank_records_are_invalid(spark):
     p = _records(spark, [("LD2", "Q1", json.dumps(blank)), ("LD2", "Q1", json.dumps(named))])
     found = sorted((r["record_path"][-6:], r["path"]) for r in V.check_required(p).collect())
     assert found == [("0.json", f) for f in ("client.client_name", "document_id", "registrant.registrant_name", "report_type.year")]
+
+
+def _filled(kind):
+    """A made-up value for every field of a record type."""
+    if isinstance(kind, T.StructType):
+        return {f.name: _filled(f.dataType) for f in kind.fields}
+    if isinstance(kind, T.ArrayType):
+        return [_filled(kind.elementType)]
+    return {T.BooleanType: False, T.DoubleType: 6000.0}.get(type(kind), "1")
+
+
+def _emptied(value):
+    if isinstance(value, dict):
+        return {k: _emptied(v) for k, v in value.items()}
+    return [_emptied(v) for v in value] if isinstance(value, list) else None if isinstance(value, bool) else " "
+
+
+def test_verdicts_of_complete_and_of_blank_records(spark):
+    shapes = {f: spark.createDataFrame([], s).schema for f, s in (("LD1", V.LD1_SHAPE), ("LD2", V.LD2_SHAPE))}
+    full = {form: _filled(shape) for form, shape in shapes.items()}
+    for record in full.values():
+        record["document_id"] = "0" * 32
+        record["registrant"] |= {"registrant_state": "DC", "registrant_zip": "20001", "registrant_contact_email": "a@b", "organization_or_lobbying_firm": True}
+        record["signature"]["signature_date"] = "1/2/2010"
+    one, two = full["LD1"], full["LD2"]
+    one["datetimes"]["effective_date"] = "1/2/2010"
+    one["affiliated_organizations"]["affiliated_organizations_url"] = None
+    one["registrant"] |= dict.fromkeys(("registrant_individual_prefix", "registrant_individual_firstname", "registrant_individual_lastname"))
+    one["lobbying_issues"]["lobbying_issues"][0]["general_issue_area"] = "TAX"
+    two["report_type"] |= {"year": "2010", "termination_date": ""}
+    two["identifiers"]["client_registrant_senate_id"] = "1-2"
+    two["lobbying_activities"]["lobbying_activities"][0] |= {"general_issue_area": "TAX", "specific_issues": ""}
+    two["registration_update"]["removed_lobbying_issues"][0]["general_issue_area"] = "TAX"
+    own = json.loads(json.dumps(one))
+    own["client"] = dict.fromkeys(own["client"], "") | {"client_self": True, "client_name": "Me"}
+    bodies = [("LD1", one), ("LD2", two), ("LD1", own), ("LD1", _emptied(one)), ("LD2", _emptied(two))]
+    result = V.verdicts(_records(spark, [(form, "Q1", json.dumps(body)) for form, body in bodies]))
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(result.collect(), key=lambda r: r.record_path)
+    assert [[tuple(v) for v in r.violations] for r in rows[:3]] == [[], [], []]
+    assert [r.verdict for r in rows] == ["valid"] * 3 + ["invalid"] * 2
+    blank = [{v.path for v in r.violations if v.rule == "required"} for r in rows[3:]]
+    assert {"document_id", "registrant.registrant_city", "client.client_address", "lobbyists.lobbyists.0.lobbyist_last_name",
+            "foreign_entities.foreign_entities.0.foreign_entity_state", "signature.signature"} <= blank[0]
+    assert {"registrant.registrant_name", "report_type.year", "lobbying_activities.lobbying_activities.0.general_issue_area",
+            "registration_update.removed_foreign_entities.0.foreign_entity_name"} <= blank[1]
+    optional = {"registrant.registrant_address_two", "client.client_ppb_city", "registration_update.client_city", "lobbyists.lobbyists.0.lobbyist_suffix"}
+    assert not optional & (blank[0] | blank[1])

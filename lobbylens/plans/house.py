@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, graph_profile, learned_profile, strip_unicode_ws
 from ..operators.lookups import issue_code_table
 from ..session import work_path
-from ..sources.house_xml import count_elements, house_leaves, issue_codes, parse_house_xml
+from ..sources.house_xml import count_elements, issue_codes, parse_house_xml, read_leaves, root_leaves, root_name, stem_of
 from ..sources.sinks import write_partitioned
 from ..tables import read_table
 
@@ -69,13 +69,43 @@ def house_xml_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_element_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Every House file as one row: well-formedness, root name, direct leaf children and issue codes."""
-    f = house_filings(spark, folder)
-    d = F.col("doc")
-    return f.select(
-        "file_id", "stem", "ok", "root",
-        F.when(F.col("ok"), house_leaves(d)).alias("leaves"),
-        F.when(F.col("ok"), issue_codes(d)).alias("alis"),
-    )
+    files = read_table(spark, folder, "house_xml_files").select(
+        "file_id", stem_of(F.col("path")).alias("stem"), root_name(F.col("xml")).alias("root"), "xml")
+    ok = F.col("leaves").isNotNull()
+    codes = F.filter("leaves", lambda x: x["path"].rlike("^alis/([^/]+|ali_info/issueAreaCode)$"))
+    return read_leaves(files).select(
+        "file_id", "stem", ok.alias("ok"), F.when(ok, F.col("root")).alias("root"), root_leaves(F.col("leaves")).alias("leaves"),
+        F.transform(codes, lambda x: x["value"]).alias("alis"))
+
+
+def revisions(files: DataFrame) -> DataFrame:
+    """What each later copy of a file changed: values that occur a different number of times than in the copy before.
+
+    Only files whose stem was landed more than once are parsed. Copies that aren't well-formed are passed over.
+    """
+    files = files.select("file_id", "landed_at", stem_of(F.col("path")).alias("stem"), "xml")
+    repeated = files.groupBy("stem").count().where("count > 1").select("stem")
+    copies = read_leaves(files.join(repeated, "stem", "left_semi")).where(F.col("leaves").isNotNull())
+    path = work_path(files.sparkSession, "revisions")
+    copies.write.parquet(path)
+    copies = files.sparkSession.read.parquet(path)
+
+    order = Window.partitionBy("stem").orderBy("landed_at", "file_id")
+    chain = copies.select("stem", "file_id", F.lag("file_id").over(order).alias("previous_file_id"), F.lead("file_id").over(order).alias("next_file_id"))
+    leaves = copies.select("file_id", F.explode("leaves").alias("leaf")).join(chain.select("file_id", "previous_file_id", "next_file_id"), "file_id")
+    # A value counts after the change in its own copy, and before the change in the next one.
+    sides = F.array(
+        F.struct(F.when(F.col("previous_file_id").isNotNull(), F.col("file_id")).alias("file_id"), F.lit(0).alias("before"), F.lit(1).alias("after")),
+        F.struct(F.col("next_file_id").alias("file_id"), F.lit(1).alias("before"), F.lit(0).alias("after")))
+    counts = leaves.select("leaf", F.inline(sides)).where(F.col("file_id").isNotNull()).groupBy("file_id", "leaf.path", "leaf.value").agg(
+        F.sum("before").cast("int").alias("n_before"), F.sum("after").cast("int").alias("n_after"))
+    return counts.where("n_before != n_after").join(chain.drop("next_file_id"), "file_id").select(
+        "file_id", "path", "value", "stem", "previous_file_id", "n_before", "n_after")
+
+
+def filing_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that a later copy of a House filing adds, drops or repeats differently."""
+    return revisions(read_table(spark, folder, "house_xml_files"))
 
 
 def normalize_mentions(spark: SparkSession, folder: str) -> DataFrame:

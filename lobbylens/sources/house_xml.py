@@ -4,15 +4,23 @@ The files are parsed with Spark's built-in ``from_xml`` against a declared schem
 all strings, so ZIP codes keep their leading zeros, an empty element reads as '' and an absent
 one as null. The default form namespace is ignored. A file that is not well-formed XML fills the
 corrupt-record column instead of failing the job, which is how files are quarantined.
+
+Where every element matters, whatever its name, ``read_leaves`` lists the leaf elements of a file with
+their paths and exact text. It needs no schema.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import strip_unicode_ws
+from ..session import ship_package
 
 S = T.StringType()
 
@@ -94,6 +102,9 @@ _XML_OPTIONS = {
 # The first element of a document: skips the XML declaration, comments and a DOCTYPE.
 _ROOT_RE = r"^(?s)(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*<([^\s/>?!]+)"
 
+# What may follow the name in the end tag of the root element: comments and processing instructions only.
+_AFTER_ROOT_RE = r"^(?s)\s*>(?:\s|<!--.*?-->|<\?.*?\?>)*$"
+
 
 def root_name(xml: Column) -> Column:
     """Local name of the root element (namespace prefix removed), '' when none is found."""
@@ -123,8 +134,11 @@ def parse_house_xml(files: DataFrame) -> DataFrame:
     """
     parsed = F.from_xml(F.col("xml"), HOUSE_SCHEMA, _XML_OPTIONS)
     out = files.withColumn("_p", parsed)
-    # The parser passes over text after the root element, which no well-formed file has.
-    ended = F.trim(F.translate(F.substring_index("xml", ">", -1), "\r\n\t", "   ")) == ""
+    # The parser passes over text and elements after the root element, which no well-formed file has.
+    close = F.concat(F.lit("</"), F.regexp_extract("xml", _ROOT_RE, 1))
+    rest = F.substring(F.col("xml"), F.position(close, F.col("xml")) + F.length(close), F.length("xml"))
+    ended = F.when(F.col("xml").contains(close), rest.rlike(_AFTER_ROOT_RE)).otherwise(
+        F.trim(F.translate(F.substring_index("xml", ">", -1), "\r\n\t", "   ")) == "")
     ok = F.col("_p._corrupt_record").isNull() & F.col("xml").isNotNull() & ended
     root = root_name(F.col("xml"))
     doc = F.col("_p").dropFields("_corrupt_record")
@@ -144,7 +158,7 @@ def parse_house_xml(files: DataFrame) -> DataFrame:
         .withColumn("ok", ok)
         .withColumn("error", F.when(~ok, F.lit("malformed XML")))
         .withColumn("root", F.when(ok, root))
-        .withColumn("root_form", F.when(ok, F.regexp_extract(root, r"LOBBYINGDISCLOSURE([12])$", 1)).cast("int"))
+        .withColumn("root_form", F.when(ok, F.regexp_extract(root, r"LOBBYINGDISCLOSURE([12])$", 1)).try_cast("int"))
         .withColumn("doc", F.when(ok, doc))
         .drop("_p")
     )
@@ -177,27 +191,45 @@ def client_address_part(doc: Column, top: str) -> Column:
     return F.coalesce(doc[top], doc["updates"][top])
 
 
-def house_leaves(doc: Column) -> Column:
-    """Map of each direct leaf child of the root to its stripped text.
+def _leaves(element: ElementTree.Element, path: str = "") -> Iterator[tuple[str, str]]:
+    for child in element:
+        if isinstance(child.tag, str):
+            below = path + child.tag.rsplit("}", 1)[-1]
+            if len(child):
+                yield from _leaves(child, below + "/")
+            else:
+                yield below, child.text or ""
+
+
+def read_leaves(files: DataFrame) -> DataFrame:
+    """Replaces ``xml`` by ``leaves``: path and stripped text of every element without child elements, in order.
 
-    Wrapper elements that are present but have no element children count as leaves too.
+    Paths start below the root and join element names by '/', without namespaces. ``leaves`` is null if the file
+    is not well-formed, and empty if its root has no elements.
     """
-    entries = [F.struct(F.lit(t).alias("k"), leaf_text(doc[t]).alias("v")) for t in HOUSE_LEAF_TAGS]
-    wrappers = {
-        "alis": F.size(doc["alis"]["ali_Code"]) + F.size(doc["alis"]["ali_info"]) == 0,
-        "lobbyists": F.size(doc["lobbyists"]["lobbyist"]) == 0,
-        "affiliatedOrgs": F.size(doc["affiliatedOrgs"]["affiliatedOrg"]) == 0,
-        "foreignEntities": F.size(doc["foreignEntities"]["foreignEntity"]) == 0,
-        "specific_issues": F.size(doc["specific_issues"]["description"]) == 0,
-    }
-    for tag, empty in wrappers.items():
-        value = F.coalesce(leaf_text(doc[tag]["_VALUE"]), F.lit(""))
-        entries.append(F.struct(F.lit(tag).alias("k"), F.when(doc[tag].isNotNull() & empty, value).alias("v")))
-    upd = doc["updates"]
-    upd_empty = F.lit(True)
-    for f in UPDATES.fieldNames():
-        upd_empty = upd_empty & upd[f].isNull()
-    entries.append(F.struct(F.lit("updates").alias("k"),
-                            F.when(upd.isNotNull() & upd_empty, F.coalesce(leaf_text(upd["_VALUE"]), F.lit(""))).alias("v")))
-    present = F.filter(F.array(*entries), lambda e: e["v"].isNotNull())
-    return F.map_from_entries(present)
+    ship_package(files.sparkSession)
+    others = [c for c in files.columns if c not in ("xml", "leaves")]
+    kind = "array<struct<path:string,value:string>>"
+
+    def parse(xml: str | None) -> list | None:
+        try:
+            return [{"path": p, "value": v} for p, v in _leaves(ElementTree.fromstring(xml or ""))]
+        except ElementTree.ParseError:
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item = pa.struct([("path", pa.string()), ("value", pa.string())])
+        for batch in batches:
+            found = pa.array([parse(x.as_py()) for x in batch.column("xml")], pa.list_(item))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), found], names=[*others, "leaves"])
+
+    rows = files.select(*others, "xml").mapInArrow(read, files.select(*others, F.lit(None).cast(kind).alias("leaves")).schema)
+    return rows.withColumn("leaves", F.transform("leaves", lambda x: x.withField("value", strip_unicode_ws(x["value"]))))
+
+
+def root_leaves(leaves: Column) -> Column:
+    """Map of each leaf directly below the root to its text; of a repeated element, the last."""
+    own = F.filter(leaves, lambda x: ~x["path"].contains("/"))
+    names = F.array_distinct(F.transform(own, lambda x: x["path"]))
+    return F.map_from_entries(F.transform(
+        names, lambda n: F.struct(n, F.element_at(F.filter(own, lambda x: x["path"] == n), -1)["value"])))

@@ -309,49 +309,120 @@ def build_events(parsed: DataFrame) -> DataFrame:
     ).select("record_path", F.col("position").cast("int"), "p.role", "p.name", "n_agenda")
 
 
+def typed_foreign_entities() -> Column:
+    """The foreign entities of a registration with exact amounts and shares.
+
+    A share given as a number is a fraction already, one given as text a percentage; what is absent counts as 0.
+    """
+    cells = F.coalesce(F.try_variant_get(F.col("body_v"), "$.foreign_entities.foreign_entities", "array<variant>"), F.array())
+
+    def typed(e: Column, i: Column) -> Column:
+        for key in ("foreign_entity_amount", "foreign_entity_ownership_percentage"):
+            _, value, _ = _typed_number(vget(F.get(cells, i), f"$.{key}"), key.endswith("percentage"), True)
+            e = e.withField(key, value)
+        return e
+
+    return F.transform(_arr(F.col("ld1.foreign_entities.foreign_entities")), typed)
+
+
+def _entity(role: str, person: Column, name: Column, position: Column = None, **more: Column) -> Column:
+    """A person or organization of a document. Its id follows from the document, role, position and name, so a rerun gives the same."""
+    place = F.lit("0") if position is None else position.cast("string")
+    digest = F.sha2(F.to_json(F.array(F.col("document_id"), F.lit(role), place, name)), 256)
+    more = {"description": F.lit(None).cast("string"), "identifiers": F.array().cast("array<struct<scheme:string,identifier:string>>"),
+            "contact_details": F.array().cast("array<struct<type:string,value:string>>")} | more
+    return F.struct(
+        F.concat(F.when(person, "ocd-person/").otherwise("ocd-organization/"), digest).alias("id"), F.lit(role).alias("role"),
+        F.when(person, "person").otherwise("organization").alias("kind"), name.alias("name"), *(c.alias(n) for n, c in more.items()))
+
+
+def _details(**values: Column) -> Column:
+    """The non-blank contact details among the given ones."""
+    return F.filter(F.array(*(F.struct(F.lit(n).alias("type"), v.alias("value")) for n, v in values.items())), lambda x: nonblank(x["value"]))
+
+
+def _place(party: Column, prefix: str, *parts: str) -> Column:
+    return join_nonblank([party[f"{prefix}_{p}"] for p in parts], "; ")
+
+
+def _membership(member: Column, organization: Column, post: str, start=None, share=None, covered=None) -> Column:
+    return F.struct(
+        member["id"].alias("member_id"), organization["id"].alias("organization_id"), F.lit(post).alias("post"),
+        (start if start is not None else F.lit(None)).cast("timestamp_ntz").alias("start_date"),
+        (share if share is not None else F.lit(None)).cast(DECIMAL).alias("ownership_share"),
+        (covered if covered is not None else F.lit(None)).cast("string").alias("covered_position"))
+
+
 def assemble_disclosures(parsed: DataFrame, created_at=None) -> DataFrame:
-    """The nested disclosure document of every registration, in one projection."""
+    """The nested disclosure document of every registration, without a shuffle.
+
+    ``entities`` holds the registrant, its contact person, the client, foreign entities, lobbyists and affiliates, in
+    this order. ``memberships`` and the participants of the event refer to them by id.
+    """
     d = F.col("ld1")
-    r = d["registrant"]
-    created = F.lit(created_at).cast("timestamp_ntz") if created_at is not None else F.lit(None).cast("timestamp_ntz")
-    fes = F.transform(_arr(d["foreign_entities"]["foreign_entities"]), lambda e: F.struct(
-        e["foreign_entity_name"].alias("name"), e["foreign_entity_country"].alias("country"),
-        parse_us_number(e["foreign_entity_amount"]).alias("amount"),
-        parse_us_percent(e["foreign_entity_ownership_percentage"]).alias("ownership_share")))
-    lobs = F.transform(_arr(d["lobbyists"]["lobbyists"]), lambda l: F.struct(
-        lobbyist_name(l).alias("name"), F.lit("lobbyist").alias("post"),
-        F.when(nonblank(l["lobbyist_covered_official_position"]), l["lobbyist_covered_official_position"]).alias("covered_position")))
-    affs = F.transform(_arr(d["affiliated_organizations"]["affiliated_organizations"]), lambda a: F.struct(
-        a["affiliated_organization_name"].alias("name"),
-        join_nonblank([a[f"affiliated_organization_{p}"] for p in ("address", "city", "state", "zip", "country")], "; ").alias("address")))
+    r, c, ids = d["registrant"], d["client"], d["identifiers"]
+    own = is_true(r["self_employed_individual"])
+    address = ("city", "state", "zip", "country")
+    effective = parse_form_date(d["datetimes"]["effective_date"])
+    organization, person = F.lit(False), F.lit(True)
+
+    registrant = _entity(
+        "registrant", own, registrant_name(d), description=r["registrant_general_description"],
+        identifiers=F.array(*(F.struct(F.lit(f"LDA/{n}").alias("scheme"), ids[n].alias("identifier")) for n in ("registrant_house_id", "registrant_senate_id"))),
+        contact_details=_details(
+            address=_place(r, "registrant", "address_one", "address_two", *address), ppb=_place(r, "registrant_ppb", *address),
+            voice=r["registrant_contact_phone"], email=r["registrant_contact_email"]))
+    contact = _entity(
+        "main_contact", person, strip_unicode_ws(r["registrant_contact_name"]),
+        contact_details=_details(voice=r["registrant_contact_phone"], email=r["registrant_contact_email"]))
+    client = _entity(
+        "client", organization, c["client_name"], description=c["client_general_description"],
+        contact_details=_details(address=_place(c, "client", "address", *address), ppb=_place(c, "client_ppb", *address)))
+    rows = ld1_records(parsed).select("*", registrant.alias("registrant"), contact.alias("contact"), client.alias("client"),
+                                      typed_foreign_entities().alias("fes"), _arr(d["lobbyists"]["lobbyists"]).alias("lobs"))
+    rows = rows.withColumns({
+        "foreign": F.transform("fes", lambda e, i: _entity("foreign_entity", organization, e["foreign_entity_name"], i, contact_details=_details(
+            address=_place(e, "foreign_entity", "address", "city", "state", "country"), ppb=_place(e, "foreign_entity_ppb", "city", "state", "country")))),
+        "lobbyists": F.transform("lobs", lambda x, i: _entity("lobbyist", person, lobbyist_name(x), i)),
+        "affiliates": F.transform(_arr(d["affiliated_organizations"]["affiliated_organizations"]), lambda a, i: _entity(
+            "affiliate", organization, a["affiliated_organization_name"], i, contact_details=_details(
+                address=_place(a, "affiliated_organization", "address", *address), ppb=_place(a, "affiliated_organization_ppb", *address[:2], "country")))),
+        "contacts": F.when(nonblank(r["registrant_contact_name"]), F.array("contact")).otherwise(F.array()),
+    })
+    registrant, client = F.col("registrant"), F.col("client")
+    memberships = F.concat(
+        F.transform("contacts", lambda x: _membership(x, registrant, "main_contact", effective)),
+        F.transform(F.arrays_zip("foreign", "fes"), lambda x: _membership(
+            x["foreign"], client, "owner", share=x["fes"]["foreign_entity_ownership_percentage"])),
+        F.transform(F.arrays_zip("lobbyists", "lobs"), lambda x: _membership(
+            x["lobbyists"], registrant, "lobbyist", effective, covered=F.when(
+                nonblank(x["lobs"]["lobbyist_covered_official_position"]), x["lobs"]["lobbyist_covered_official_position"]))))
+
+    def present(entities: Column) -> Column:
+        return F.transform(entities, lambda e: F.struct(e["role"].alias("role"), e["id"].alias("entity_id"), e["name"].alias("name")))
+
+    taking_part = F.concat(
+        present(F.array("registrant")), F.when(own, F.transform(present(F.array("registrant")), lambda p: p.withField("role", F.lit("lobbyist")))).otherwise(F.array()),
+        present(F.array("client")), present(F.col("lobbyists")), present(F.col("foreign")), present(F.col("affiliates")))
     agenda = F.concat(
         F.transform(_arr(d["lobbying_issues"]["lobbying_issues"]), lambda i: F.struct(F.lit("issue_code").alias("kind"), i["general_issue_area"].alias("text"))),
         F.array(F.struct(F.lit("detail").alias("kind"), d["lobbying_issues_detail"]["lobbying_issues_detail"].alias("text"))),
     )
-    return ld1_records(parsed).select(
-        "record_path",
+    return rows.select(
+        "record_path", "year", "period",
         F.struct(
             F.concat(F.lit("ocd-disclosure/"), F.col("document_id")).alias("id"),
             F.col("document_id").alias("document_id"),
-            created.alias("created_at"),
+            F.lit(created_at).cast("timestamp_ntz").alias("created_at"),
             F.lit("Senate Office of Public Records").alias("authority"),
-            parse_form_date(d["datetimes"]["effective_date"]).alias("effective_date"),
+            effective.alias("effective_date"),
             parse_form_date(d["signature"]["signature_date"]).alias("submitted_date"),
             registration_name(d).alias("registration_name"),
-            F.struct(
-                F.when(is_true(r["self_employed_individual"]), "person").otherwise("organization").alias("kind"),
-                registrant_name(d).alias("name"),
-                r["registrant_general_description"].alias("description"),
-            ).alias("registrant"),
-            F.struct(
-                strip_unicode_ws(r["registrant_contact_name"]).alias("name"), r["registrant_contact_phone"].alias("phone"),
-                r["registrant_contact_email"].alias("email"),
-            ).alias("main_contact"),
-            F.struct(d["client"]["client_name"].alias("name"), is_true(d["client"]["client_self"]).alias("self_client"),
-                     d["client"]["client_general_description"].alias("description")).alias("client"),
-            fes.alias("foreign_entities"), lobs.alias("lobbyists"), affs.alias("affiliates"),
+            is_true(c["client_self"]).alias("self_client"),
+            F.concat(F.array("registrant"), "contacts", F.array("client"), "foreign", "lobbyists", "affiliates").alias("entities"),
+            memberships.alias("memberships"),
             F.struct(F.lit("registration").alias("classification"), registration_name(d).alias("name"),
-                     participants(d).alias("participants"), agenda.alias("agenda")).alias("event"),
+                     taking_part.alias("participants"), agenda.alias("agenda")).alias("event"),
             F.array(F.struct(F.lit("submitted filing").alias("note"), F.col("record_path").alias("url"))).alias("documents"),
         ).alias("disclosure"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import DECIMAL, parse_us_number, parse_us_percent
+from ..functions.numbers import parse_us_number
 from ..operators import contracts as V
 from ..operators import records as R
 from ..operators.records import decode_quarter, is_true
@@ -104,10 +104,7 @@ def registration_ocd_transform(spark: SparkSession, folder: str, created_at=None
 
     Returns the written documents: ``record_path, year, period`` and the ``disclosure`` struct.
     """
-    parsed = parsed_records(spark, folder)
-    docs = R.assemble_disclosures(parsed, created_at).join(
-        parsed.select("record_path", "year", "period"), "record_path"
-    )
+    docs = R.assemble_disclosures(parsed_records(spark, folder), created_at)
     out = work_path(spark, "registration_ocd_transform")
     write_partitioned(docs, out, ["year", "period"])
     return spark.read.parquet(out).select("record_path", "year", "period", "disclosure")
@@ -143,9 +140,6 @@ def flat_registrations(parsed: DataFrame) -> DataFrame:
     d = F.col("ld1")
     r, c = d["registrant"], d["client"]
     ids = d["identifiers"]
-    fes = F.transform(R._arr(d["foreign_entities"]["foreign_entities"]), lambda e: e.withField(
-        "foreign_entity_amount", parse_us_number(e["foreign_entity_amount"]).cast(DECIMAL)
-    ).withField("foreign_entity_ownership_percentage", parse_us_percent(e["foreign_entity_ownership_percentage"])))
     return R.ld1_records(parsed).select(
         "record_path", "year", "period",
         F.col("document_id"),
@@ -160,7 +154,7 @@ def flat_registrations(parsed: DataFrame) -> DataFrame:
         d["lobbying_issues_detail"]["lobbying_issues_detail"].alias("lobbying_issues_detail"),
         d["affiliated_organizations"]["affiliated_organizations_url"].alias("affiliated_organizations_url"),
         R._arr(d["affiliated_organizations"]["affiliated_organizations"]).alias("affiliated_organizations"),
-        fes.alias("foreign_entities"),
+        R.typed_foreign_entities().alias("foreign_entities"),
         d["signature"]["signature"].alias("signature"),
     )
 

@@ -52,11 +52,12 @@ def count_keys(body: Column, pattern_name: str) -> Column:
     return F.regexp_count(body, F.lit(_key_re(pattern_name)))
 
 
-# Parts of a JSON text: a string, an object with up to two levels below it, and whatever stands between two
-# keys of the same object.
+# Parts of a JSON text: a string, an object with up to eight levels below it (the layouts have three), and
+# whatever stands between two keys of the same object.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _OBJECT = r"\{(?:[^\"{}]++|" + _STRING + r")*+\}"
-_OBJECT = r"\{(?:[^\"{}]++|" + _STRING + "|" + _OBJECT + r")*+\}"
+for _ in range(8):
+    _OBJECT = r"\{(?:[^\"{}]++|" + _STRING + "|" + _OBJECT + r")*+\}"
 _BETWEEN = r"(?:[^\"{},]++|,|" + _STRING + "|" + _OBJECT + ")*?"
 _VALUE = r"\s*:\s*(?:" + _STRING + "|" + _OBJECT + r"|[^\s,\"{}\[\]]++)\s*"
 

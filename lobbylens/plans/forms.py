@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.contracts import LD2_SHAPE
@@ -83,17 +83,19 @@ def _extracted(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.to_json("record", {"ignoreNullFields": "false"}).alias("body")]
     both = extract_form(pages, "LD1").select(*cols).unionByName(extract_form(pages, "LD2").select(*cols))
     good = both.where("ok").select(
-        output_path_of_page(F.col("path")).alias("record_path"), "document_id", "form", "year", "period", "body")
+        output_path_of_page(F.col("path")).alias("record_path"), "document_id", "form", "year", "period", "body", "fetch_id")
     gaps = both.select("path", F.explode("errors").alias("e")).select("path", F.concat_ws(" ", "e.error", "e.path").alias("error"))
     failed = both.where(~F.col("ok")).select("path", "error").unionByName(gaps)
     return good, failed.select(F.lit("html_extract").alias("stage"), "path", "error")
 
 
 def batch_extractor(out: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch step that extracts each document of a batch once and writes only the batch's own partitions."""
+    """Micro-batch step that writes the first complete fetch of each document, in the batch's own partitions only."""
     def extract(batch: DataFrame, batch_id: int) -> None:
-        good, failed = _extracted(current_pages(batch))
-        write_batch(good, f"{out}/records", batch_id)
+        good, failed = _extracted(batch)
+        order = Window.partitionBy("document_id").orderBy("fetched_at", "fetch_id")
+        first = good.join(batch.select("fetch_id", "fetched_at"), "fetch_id").withColumn("n", F.row_number().over(order)).where("n = 1")
+        write_batch(first.drop("fetch_id", "fetched_at", "n"), f"{out}/records", batch_id)
         write_batch(failed, f"{out}/quarantine", batch_id)
 
     return extract
@@ -106,6 +108,7 @@ def extract_and_write(pages: DataFrame, out: str) -> DataFrame:
     with ``record_path``, ``document_id``, ``form``, ``year``, ``period`` and the JSON ``body``.
     """
     good, failed = _extracted(pages)
+    good = good.drop("fetch_id")
     write_partitioned(good, f"{out}/records", ["year", "period"])
     failed.write.mode("append").parquet(f"{out}/quarantine")
     return good

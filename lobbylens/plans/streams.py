@@ -24,8 +24,8 @@ def filing_page_stream(spark: SparkSession, folder: str, out: str | None = None,
     """Ingest landed form pages incrementally and return the merged per-document state.
 
     ``out`` holds the checkpoint and the per-batch tables; running again with the same ``out``
-    resumes where the last run stopped. ``extract`` (batch, batch_id) handles documents seen for
-    the first time; by default it writes their records to ``{out}/records`` and pages that fail to
+    resumes where the last run stopped. ``extract`` (batch, batch_id) handles documents that
+    have no record yet; by default it writes their records to ``{out}/records`` and pages that fail to
     ``{out}/quarantine``.
     """
     out = out or work_path(spark, "filing_page_stream")

@@ -68,9 +68,10 @@ PAGE_FETCH_SCHEMA = (
 def page_batch_handler(out: str, extract: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
     """Micro-batch step of the form-page stream.
 
-    Writes per-document fetch summaries of the batch to ``{out}/fetches``; documents seen for the
-    first time (no earlier batch has them) are passed to ``extract`` with the batch id, which
-    extracts and writes their records and quarantines failures.
+    Writes per-document fetch summaries of the batch to ``{out}/fetches``; documents without a record
+    from an earlier batch are passed to ``extract`` with the batch id, which writes their records to
+    ``{out}/records`` and quarantines failures. A document whose first page was cut off is so extracted
+    from a later one, however the batches are cut.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -80,9 +81,8 @@ def page_batch_handler(out: str, extract: Callable[[DataFrame, int], None] | Non
         ).select("document_id", "f.*", "n_fetches")
         write_batch(summary, f"{out}/fetches", batch_id)
         if extract is not None:
-            earlier = _read_or_empty(spark, f"{out}/fetches", PAGE_FETCH_SCHEMA).where(F.col("batch_id") < batch_id)
-            first_time = batch.join(earlier.select("document_id"), "document_id", "left_anti")
-            extract(first_time, batch_id)
+            done = _read_or_empty(spark, f"{out}/records", "document_id string, batch_id bigint").where(F.col("batch_id") < batch_id)
+            extract(batch.join(done.select("document_id"), "document_id", "left_anti"), batch_id)
 
     return handle
 

@@ -1,9 +1,13 @@
-"""The House-file stream stopped and restarted over landing files gives the batch result."""
+"""Streams stopped, restarted or cut into other batches over landing files give the same result."""
 
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from lobbylens.plans.forms import batch_extractor
 from lobbylens.streaming import ingest
+from lobbylens.tables import read_table
 
 SCHEMA = "file_id bigint, path string, form string, year int, period string, landed_at timestamp_ntz, xml string"
 
@@ -33,3 +37,18 @@ def test_restart_equals_batch(spark, scratch):
     assert got == {"s1": (3, "A2"), "s2": (2, "B"), "s3": (5, "C")}
     quarantined = spark.read.parquet(f"{out}/quarantine").collect()
     assert [r["path"] for r in quarantined] == ["house_xml/LD2/2010/Q1/s3.xml"]
+
+
+def test_records_do_not_depend_on_batches(spark, scratch, small):
+    pages = read_table(spark, small, "form_pages").where("form = 'LD1' AND html LIKE '%</html>%'").orderBy("fetch_id").limit(1)
+    day = dt.datetime(2030, 1, 1)
+    # One real page, cut off at its first fetch and at its last.
+    fetches = [pages.withColumns({"fetch_id": F.lit(i).cast("long"), "fetched_at": F.lit(day + dt.timedelta(i)).cast("timestamp_ntz"), "html": html})
+               for i, html in enumerate((F.expr("left(html, 900)"), F.col("html"), F.expr("left(html, 900)")))]
+    for name, batches in (("one", [fetches[0].union(fetches[1]).union(fetches[2])]), ("two", [fetches[0], fetches[1].union(fetches[2])])):
+        out = os.path.join(scratch, name)
+        handle = ingest.page_batch_handler(out, batch_extractor(out))
+        for i, batch in enumerate(batches):
+            handle(batch, i)
+    one, two = ([tuple(r) for r in spark.read.parquet(os.path.join(scratch, n, "records")).drop("batch_id").collect()] for n in ("one", "two"))
+    assert one == two and len(one) == 1

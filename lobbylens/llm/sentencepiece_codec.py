@@ -7,7 +7,8 @@ where no merge can give a pair of equal or better rank. Merged symbols are compa
 without a pair leave. This gives exactly the ids of the sentencepiece library for BPE models with byte
 fallback and without text normalisation.
 
-Null and empty texts have no ids and decode to an empty text.
+Null and empty texts have no ids and decode to an empty text; an empty table gives an empty result. Very long
+texts are encoded whole: long runs without a word boundary are cut where no piece of the vocabulary can join them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from ..tables import read_table
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int32).max
 KNOWN_SEGMENTS = 1_000_000
+LONG_SEGMENT = 200
 MODEL_FILE = "piece_bpe_32k.model"
 
 codecs.register_error("one_by_one", lambda e: ("�", e.start + 1))
@@ -84,13 +86,13 @@ class Codec:
         self.pair_keys, self.pair_merged = keys, np.array([pairs[k] for k in keys.tolist()], np.int32)
         self.rank = rank
 
-        # After such a merge the next pair to merge may touch the new symbol, so one merge is made at a time.
+        # After such a merge the next pair to merge may touch the new symbol; see ``_in_turn``.
         left, right = keys // self.n_symbols, keys % self.n_symbols
-        self.one_by_one = np.zeros(self.n_symbols, bool)
+        self.may_go_first = np.zeros(self.n_symbols, bool)
         for side in (left, right):
-            self.one_by_one[side[rank[self.pair_merged] <= rank[side]]] = True
+            self.may_go_first[side[rank[self.pair_merged] <= rank[side]]] = True
         shared = np.bincount(ranked)[ranked] > 1
-        self.one_by_one[np.array(list(normal.values()))[shared]] = True
+        self.may_go_first[np.array(list(normal.values()))[shared]] = True
 
         points = {ord(s): i for s, i in symbols.items() if len(s) == 1}
         self.points = np.array(sorted(points), np.int64)
@@ -102,6 +104,13 @@ class Codec:
             "(?s:.+)" if spans_space else f"{SPACE}*[^{SPACE}]+|{SPACE}+" if spans_line else f"\n+|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
         )
 
+        self.short_pieces = {p for p in normal if len(p) == 2}
+        self.triples = {p[k : k + 3] for p in normal for k in range(len(p) - 2)}
+
+        self._forget()
+        if not spans_space and (settled := self._settled_spaces(normal)):
+            self.segments = re.compile(f"{SPACE}{{{settled}}}(?={SPACE})|{self.segments.pattern}")
+
         texts = [b"" if i in vocabulary["control"] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         texts[vocabulary["unknown"]] = " ⁇ ".encode()
         for value, i in enumerate(vocabulary["bytes"]):
@@ -109,19 +118,74 @@ class Codec:
         self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
         self.text_lengths = np.array([len(t) for t in texts], np.int64)
         self.text_starts = np.cumsum(self.text_lengths) - self.text_lengths
-        self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.known_ids = np.zeros(0, np.int32)
         self.known_lengths = np.zeros(0, np.int64)
 
+    def _settled_spaces(self, normal: dict[str, int]) -> int:
+        """After how many spaces a longer run of them can be cut, or 0.
+
+        If all pieces of spaces rank last and equal, a run is merged from its left end, until a piece is reached that
+        takes nothing more. What follows it then merges as if it stood alone, so a long run costs no more than short ones.
+        """
+        runs = {len(p): i for p, i in normal.items() if not p.strip(SPACE)}
+        if len(runs) < 2 or any(p.startswith(SPACE * 2) and p.strip(SPACE) for p in normal):
+            return 0
+        if {int(self.rank[i]) for n, i in runs.items() if n > 1} != {int(self.rank[[*normal.values()]].max())}:
+            return 0
+        left: list[int] = []
+        for _ in range(2 * max(runs)):
+            left.append(1)
+            while len(left) > 1 and left[-2] + left[-1] in runs:
+                left[-2:] = [left[-2] + left[-1]]
+            if left == [max(runs)]:
+                return max(runs)
+        return 0
+
+    def _cut(self, text: str) -> list[str]:
+        """Segments of a text. Long ones, such as encoded data, are also cut between characters that no piece can join."""
+        cut = self.segments.findall(text)
+        if len(text) <= LONG_SEGMENT or max(map(len, cut)) <= LONG_SEGMENT:
+            return cut
+        parts = []
+        for s in cut:
+            start = 0
+            for i in range(len(s) - 1) if len(s) > LONG_SEGMENT else ():
+                if s[i : i + 2] not in self.short_pieces and s[i : i + 3] not in self.triples and s[i - 1 : i + 2] not in self.triples:
+                    parts.append(s[start : i + 1])
+                    start = i + 1
+            parts.append(s[start:])
+        return parts
+
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of symbols merges to, or -1."""
         key = np.where((left < 0) | (right < 0), -1, left * self.n_symbols + right)
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_merged[at], -1)
 
+    def _in_turn(self, hit: np.ndarray, symbol: np.ndarray, segment: np.ndarray, merged: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """Which merges of a round can be made at once: in each segment all up to the first whose new symbol
+        forms a pair of equal or better rank with a neighbour, as that pair comes next.
+        """
+        risky = np.flatnonzero(self.may_go_first[merged[hit]])
+        if not len(risky):
+            return np.ones(len(hit), bool)
+        at, new = hit[risky], merged[hit[risky]]
+        before, after = np.maximum(at - 1, 0), np.minimum(at + 2, len(symbol) - 1)
+        follows = (risky > 0) & (hit[risky - 1] == at - 2)  # the left neighbour is itself new
+        left = np.where(follows, merged[hit[risky - 1]], symbol[before])
+        next_first = np.zeros(len(hit), bool)
+        for inside, pair in (
+            ((at > 0) & (segment[before] == segment[at]), self._merged(left, new)),
+            ((at + 2 < len(symbol)) & (segment[after] == segment[at]), self._merged(new, symbol[after])),
+        ):
+            next_first[risky] |= inside & (pair >= 0) & (self.rank[pair] <= rank[at])
+        stops = np.cumsum(next_first) - next_first
+        start = np.append(True, segment[hit[1:]] != segment[hit[:-1]])
+        return stops == stops[np.maximum.accumulate(np.where(start, np.arange(len(hit)), 0))]
+
     def encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all segments in one array, and the number of ids of each. No segment is empty."""
         char = np.frombuffer("".join(segments).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
@@ -150,7 +214,8 @@ class Codec:
             new_run = first | np.append(True, np.diff(hit) != 1)
             run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(hit)), 0))
             alternate = (np.arange(len(hit)) - run_start) % 2 == 0
-            hit = hit[first | (alternate & ~self.one_by_one[merged[hit]])]
+            hit = hit[alternate]
+            hit = hit[self._in_turn(hit, symbol, segment, merged, rank)]
             symbol[hit] = merged[hit]
             keep = np.ones(len(symbol), bool)
             keep[hit + 1] = False
@@ -181,7 +246,7 @@ class Codec:
         number, per_text = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if text:
-                cut = self.segments.findall(SPACE + text.replace(" ", SPACE))
+                cut = self._cut(SPACE + text.replace(" ", SPACE))
                 per_text[i] = len(cut)
                 number += [known.setdefault(s, len(known)) for s in cut]
         if len(known) > before:

@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -43,6 +45,23 @@ def test_token_ids_equal_the_library(spark, odd, none):
     assert sentencepiece_codec.encode_documents(none, MODEL).count() == 0
 
 
+def test_long_texts_are_encoded_whole_and_quickly():
+    from sentencepiece import SentencePieceProcessor
+
+    library, rng = SentencePieceProcessor(model_file=MODEL), random.Random(5)
+    codec = sentencepiece_codec.Codec(sentencepiece_codec.load_vocabulary(MODEL))
+    # Made-up runs without words: spaces, rules, encoded data, and mixtures of few characters.
+    texts = [" " * 1_000_000, "x" + " " * 50_001 + "y", "=" * 50_000, "".join(rng.choices("abcdefgXYZ0189+/", k=200_000))]
+    texts += [" " * n + end for n in range(14, 52) for end in ("", "word", "\x01", "\n ", "=")]
+    texts += ["".join(rng.choices(chars, k=700)) for chars in ("ab", " \nx", "=-* ", "eta ", "é漢 ") for _ in range(20)]
+    start = time.monotonic()
+    ids, lengths = codec.encode(texts)
+    assert time.monotonic() - start < 60
+    want = [library.encode(t) for t in texts]
+    assert lengths.tolist() == [*map(len, want)]
+    assert ids.tolist() == [i for one in want for i in one]
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     scored = toxicity.document_toxicity(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").toPandas()

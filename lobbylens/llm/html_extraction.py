@@ -30,7 +30,7 @@ from ..tables import read_table
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    r"|<(/?)([a-z][\w:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -48,6 +48,14 @@ FURNITURE_NAMES = frozenset(
     "notice notification pagination pager popup promo promotion related reply replies respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe subscription teaser toolbar warning widget alert complementary contentinfo".split()
 )
+#: The heading of an article, whatever "header" means elsewhere.
+OWN_HEADER = re.compile(r"\b(entry|post|article|story)[-_]*header\b", re.I)
+#: Furniture names that are also things to write about, as in "search-engines", and words that make a layout name of them.
+TOPICS = frozenset(("." + x for x in "search share sharing social navigation cookie cookies notice warning form copyright advertising alert".split()))
+LAYOUT = frozenset(
+    "area bar block body box btn button buttons container content footer group header icon icons inner input item items links list main "
+    "message outer panel post posts results row section site text title top wrap wrapper".split()
+)
 LISTED = frozenset((*FURNITURE_TAGS, "header", "hidden", *("." + x for x in FURNITURE_NAMES)))
 #: Names that count even on an element with most of the words. Forms may span a whole page.
 CERTAIN = FURNITURE_TAGS - {"form"} | {"hidden"}
@@ -63,10 +71,10 @@ class Element:
     other elements with the same mark and 0 elsewhere. ``telling`` are the names that count for its text.
     """
 
-    __slots__ = ("around", "linked", "names", "parent", "place", "prose", "score", "tag", "telling", "words")
+    __slots__ = ("around", "attributes", "linked", "names", "parent", "place", "prose", "score", "tag", "telling", "words")
 
-    def __init__(self, parent: Element | None, tag: str, names: tuple[str, ...] = ()):
-        self.parent, self.tag, self.names = parent, tag, names
+    def __init__(self, parent: Element | None, tag: str, names: tuple[str, ...] = (), attributes: str = ""):
+        self.parent, self.tag, self.names, self.attributes = parent, tag, names, attributes
         self.around = parent.around + names if parent else names
         self.linked = tag in ("a", "button") or parent is not None and parent.linked
         self.words = self.prose = self.place = 0
@@ -77,6 +85,9 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     """What identifies an element: its tag if that has a meaning, and parts of its class, id and role."""
     found = [tag] if tag in FURNITURE_TAGS or tag in ("header", "main", ARTICLE) else []
     if attributes:
+        attributes, headings = OWN_HEADER.subn(r"\1", attributes)
+        if headings and tag == "header":
+            found = []
         for name, *values in ATTRIBUTE.findall(attributes):
             value = "".join(values)
             if name.lower() == "itemprop":
@@ -88,6 +99,17 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return tuple(found)
 
 
+def _topics(attributes: str) -> set[str]:
+    """Names that stand for a topic, as they are joined with a word that no layout uses."""
+    found = set()
+    for _, *values in ATTRIBUTE.findall(attributes):
+        for token in "".join(values).split():
+            parts = [x.lower() for x in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", token)]
+            if any(x not in LAYOUT and "." + x not in LISTED for x in parts):
+                found |= TOPICS.intersection("." + x for x in parts)
+    return found
+
+
 def page_events(html: str | None) -> Iterator[tuple[str | None, str, Element]]:
     """Text runs ``(text, "", element)`` and tags ``(None, tag, element)`` in page order."""
     open_tags: list[str] = []
@@ -115,7 +137,7 @@ def page_events(html: str | None) -> Iterator[tuple[str | None, str, Element]]:
             names = _names(tag, m[4])
             if tag == "header" and (ARTICLE in element.around or "main" in element.around):
                 names = names[1:]  # the heading of the article, not of the page
-            element = Element(element, tag, names)
+            element = Element(element, tag, names, m[4])
         yield None, tag, element
     if at < len(html):
         yield html[at:], "", element
@@ -162,6 +184,8 @@ def _survey(events: list) -> tuple[dict[Element, int], Element | None, set[Eleme
             names = CERTAIN.intersection(names)
         elif article and mark in names:
             names = set(names).difference(article.names)
+        if e.prose >= 20 and 3 * e.prose > 2 * e.words and not TOPICS.isdisjoint(names):
+            names = set(names) - _topics(e.attributes)
         e.telling = e.parent.telling.union(names) if names else e.parent.telling
     return elements, article, holders
 
@@ -269,10 +293,16 @@ def _lines(events: Iterator) -> str:
 
 
 def learn_weights(pages: DataFrame, sample_rows: int = 2_000) -> dict[str, float]:
-    """Container weights from at most ``sample_rows`` pages with a marked article, chosen by a hash."""
+    """Container weights from at most ``sample_rows`` different pages with a marked article, those with the smallest hashes.
+
+    The hashes are chosen first, so only the pages of the sample are moved.
+    """
     ship_package(pages.sparkSession)
-    marked = F.lower("html").rlike(r"<(article|main)\b|articlebody")
-    sample = pages.select("html").where(marked).orderBy(F.xxhash64("html"), F.length("html")).limit(sample_rows)
+    marked = pages.where(F.lower("html").rlike(r"<(article|main)\b|articlebody")).select("html", F.xxhash64("html").alias("hash"))
+    last = marked.select("hash").distinct().orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
+    if last is None:
+        return container_weights({})
+    sample = marked.where(F.col("hash") <= last).groupBy("hash").agg(F.min("html").alias("html")).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

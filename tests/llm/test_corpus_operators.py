@@ -96,6 +96,31 @@ def test_rollup_equals_a_recount(spark, scratch):
     assert {tuple(r) for r in rollup.totals().collect()} == {("a", "en", "v2", 1, 6), (None, "en", "v1", 1, 0)}
 
 
+def test_token_totals_equal_a_plain_count(spark, none, scratch):
+    import tiktoken
+
+    folder = os.environ["TOKENIZER_DIR"]
+    path = os.path.join(folder, token_rollup.NEWER_RANK_FILE)
+    encoding = tiktoken.Encoding("t", pat_str=token_rollup.WORD_PATTERN, mergeable_ranks=token_rollup.load_ranks(path), special_tokens={})
+    # Made-up texts; white space before a word, at the end, and before a line break is cut in three ways.
+    texts = [None, "", "One two.", "One two.", LONG, "a" + " " * 6000 + "b" + "\n" * 5001, " " * 5000 + "\nx  y", "\t" * 7000 + "1"]
+    for t in texts:
+        assert token_rollup.token_number(encoding, t) == len(encoding.encode_ordinary(t or ""))
+    assert token_rollup.token_number(encoding, "x" + " " * 1_000_000 + "y") > 1
+    docs = spark.createDataFrame([("s", None if i % 2 else "en", t) for i, t in enumerate(texts)], "source string, lang string, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    want = defaultdict(lambda: [0, 0])
+    for i, t in enumerate(texts):
+        if t:
+            want[None if i % 2 else "en"][0] += 1
+            want[None if i % 2 else "en"][1] += len(encoding.encode_ordinary(t))
+    got = token_rollup.corpus_token_counts(spark, scratch).collect()
+    assert {r.lang: [r.n_docs, r.n_tokens] for r in got} == want
+    assert {r.tokenizer for r in got} == {token_rollup.NEWER_RANK_FILE}
+    assert token_rollup.count_tokens(none, {"n": path}).count() == 0
+    assert token_rollup.TokenRollup(spark, f"{scratch}/new").totals().count() == 0
+
+
 def test_shards_are_even_and_keep_copies_together(spark, data_dir, none):
     rows = kd_sharding.document_shards(spark, os.path.join(data_dir, "sf0.1")).toPandas()
     sizes = rows.groupby("shard")["size"].sum()
@@ -250,6 +275,37 @@ def test_labelled_pages_override_usual_furniture_names():
     assert html_extraction.main_text(marked, weights) == "one two three four\nfive six seven"
 
 
+def test_headings_quotes_and_topics_of_an_article_stay():
+    weights = html_extraction.container_weights({})
+    words = " ".join(f"word{i}" for i in range(40))
+    menu = "<nav><a href=/>Home</a> <a href=/a>About</a></nav>"
+    # Made-up pages in usual layouts.
+    for heading in ('<header class="entry-header"><h1>The Title</h1></header>', '<div class="post-header"><h1>The Title</h1></div>'):
+        page = f"<body>{menu}<article>{heading}<p>{words}</p></article><footer>Imprint</footer></body>"
+        assert html_extraction.main_text(page, weights) == f"The Title\n{words}"
+    page = f'<body>{menu}<div class="article-header"><h1>The Title</h1></div><p>{words}</p><footer>Imprint</footer></body>'
+    assert html_extraction.main_text(page, weights) == f"The Title\n{words}"
+    page = f"<article><p>See <a title='Bob's page' href=/b>his page</a> now.</p><p>It's {words}</p></article>"
+    assert html_extraction.main_text(page, weights) == f"See his page now.\nIt's {words}"
+    page = f'<article><p>{words}</p><section class="search-engines"><p>{words}</p></section><div class="share-buttons"><a>Share</a></div></article>'
+    assert html_extraction.main_text(page, weights) == f"{words}\n{words}"
+    page = f'<article><p>{words}</p><section class="comments-area"><p>{words}</p></section><div class="related-posts"><p>{words}</p></div></article>'
+    assert html_extraction.main_text(page, weights) == words
+
+
+def test_weights_are_learned_from_each_page_once(spark, monkeypatch):
+    words = "one two three four five six seven eight nine ten"
+    page = "<div class='{}'>" + words + "</div><article><p>" + words + "</p></article>"
+    rows = [(page.format("boxa"),)] * 50 + [(page.format("boxb"),), (None,), ("",), ("<p>unmarked</p>",)]
+    seen = []
+    monkeypatch.setattr(html_extraction, "container_weights", lambda counts: seen.append(counts) or {})
+    html_extraction.learn_weights(spark.createDataFrame(rows, "html string"))
+    html_extraction.learn_weights(spark.createDataFrame(rows, "html string"), 1)
+    html_extraction.learn_weights(spark.createDataFrame([], "html string"))
+    assert seen[0][".boxa"] == seen[0][".boxb"] == [0, 10, 0]
+    assert len(seen[1].keys() & {".boxa", ".boxb"}) == 1 and seen[2] == {}
+
+
 def test_furniture_inside_an_article_does_not_end_it():
     weights = html_extraction.container_weights({})
     links = lambda name, n: f"<ul class={name}>" + "<li><a href=x>Go there</a></li>" * n + "</ul>"

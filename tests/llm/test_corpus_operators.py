@@ -178,6 +178,20 @@ def test_derivatives_refer_to_their_response(spark):
     assert any("title: T & x\r\noutlink: /a" in r.block for r in rows) and len(rows) == 4
 
 
+def test_derivatives_keep_what_the_archive_recorded(spark):
+    # A made-up response with bare line feeds.
+    block = "HTTP/1.1 200 OK\nServer: x\nX-A: 1\nX-A: 2\n\n<title>T</title><p>One</p>\n\n<p>two</p>"
+    rows = spark.createDataFrame(
+        [("<urn:1>", "http://a", "d", block, "sha1:GIVEN", {"WARC-IP-Address": "192.0.2.1"}), (None, None, None, None, None, None)],
+        "record_id string, target_uri string, date string, block string, payload_digest string, warc_headers map<string,string>",
+    )
+    meta, text = sorted((r for r in warc_derivatives.build_derivatives(rows).collect() if r.refers_to), key=lambda r: r.record_type, reverse=True)
+    assert text.block == "One\ntwo" and "http-status: 200 OK\r\n" in meta.block and "title: T\r\n" in meta.block
+    assert text.source_headers == {"server": "x", "x-a": "1, 2", "warc/warc-ip-address": "192.0.2.1"}
+    assert text.source_digest == meta.source_digest == "sha1:GIVEN"
+    assert warc_derivatives.build_derivatives(rows.limit(0)).count() == 0
+
+
 def test_groups_equal_a_comparison_of_all_pairs(spark, none):
     base = [f"t{i}" for i in range(60)]
     edit = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(base))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ..functions.numbers import parse_us_number, parse_us_percent
 from ..functions.text import after_first_word, clean_text, last_word, nonblank
+from ..session import checkpoint_large
 
 AFFILIATE_ROWS = (
     ("affiliated_organization_name", "affiliated_organization_address", "affiliated_organization_city",
@@ -176,7 +177,7 @@ def extract_records(nodes: DataFrame, pages: DataFrame, schema: T.StructType) ->
     ``pages`` has ``page_id`` and ``document_id``; returns ``page_id, document_id, record, errors``, the last a
     list of the gaps found in repeating groups, by path.
     """
-    cells = page_cells(nodes).checkpoint()
+    cells = checkpoint_large(page_cells(nodes))
     sections = [f for f in schema.fields if isinstance(f.dataType, T.StructType)]
     value = F.when(F.col("is_box"), F.col("checked").cast("string")).otherwise(F.col("text"))
     fields = section_fields(cells).groupBy("page_id").agg(*(

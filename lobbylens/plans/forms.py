@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.contracts import LD2_SHAPE
 from ..operators.forms import extract_records
-from ..session import checkpoint_dir, work_path
+from ..session import checkpoint_dir, checkpoint_large, work_path
 from ..sources.filing_json import LD1_SCHEMA
 from ..sources.html_pages import shred_pages as shred
 from ..sources.sinks import write_partitioned
@@ -47,7 +47,7 @@ def extract_form(pages: DataFrame, form: str) -> DataFrame:
     spark = pages.sparkSession
     checkpoint_dir(spark)
     mine = pages.where(F.col("form") == form)
-    nodes = shred(mine.select("fetch_id", "html"), "fetch_id").checkpoint()
+    nodes = checkpoint_large(shred(mine.select("fetch_id", "html"), "fetch_id"))
     doc_ids = nodes.where((F.col("tag") == "input") & (F.col("attrs")["name"] == "document_id")).groupBy("page_id").agg(
         F.min(F.col("attrs")["value"]).alias("page_document_id"))
     last = nodes.where((F.col("tag") == "table") & (F.col("attrs")["id"] == LAST_SECTION[form])).select(

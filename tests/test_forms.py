@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Row
 
 from lobbylens.operators.forms import GROUP_ROWS, drop_blank_records, strip_labels
-from lobbylens.plans.forms import extract_registration_updates
+from lobbylens.plans.forms import extract_form, extract_registration_updates
 from lobbylens.plans.interests import current_interests
 from lobbylens.tables import read_table
 
@@ -61,6 +61,12 @@ def test_registration_updates_equal_a_plain_reading(spark, data_dir):
     assert n_records > 100 and n_gaps > 0
 
 
+def test_pages_are_joined_without_sending_them_to_the_driver(spark, small):
+    pages = spark.read.parquet(f"{small}/form_pages.parquet")
+    plan = extract_form(pages, "LD2")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_labels_and_blank_records(spark):
     # Made-up form cells.
     cells = spark.createDataFrame([("City New York", "15. Code TAX"), ("City", "TAX")], "place string, code string")

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from lobbylens.functions.names import split_aliases
 from lobbylens.operators import resolve as R
 from lobbylens.plans import resolution
 from lobbylens.plans.house import house_filings
@@ -43,3 +44,22 @@ def test_entities_match_union_find(spark, small):
     got = {r["entity_id"]: (r["name"], r["n_variants"], r["n_filings"], r["n_firms"])
            for r in resolution.client_entity_resolution(spark, small).collect()}
     assert got == want
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_files_are_parsed_and_names_cleaned_once(spark, small):
+    """A step that Spark repeats for a filter or for each alias marker takes most of the time of large jobs."""
+    names = house_filings(spark, small).where("ok").select("file_id", "doc.clientName")
+    assert _plan(names).count("from_xml(") == 1
+    cleaned = spark.createDataFrame([("Acme fka Apex",)], "name string").select(split_aliases(F.col("name")).alias("aliases"))
+    assert _plan(cleaned).count("[^\\x00-\\x7F]") == 1
+
+
+def test_name_keys_of_repeated_and_missing_names(spark):
+    names = ["Acme, Inc. fka Apex LLC", "Acme, Inc. fka Apex LLC", "Legi\\X Company", "Inc", "", None]
+    rows = [(i, (n,)) for i, n in enumerate(names)] + [(0, (names[0],))]
+    keys = R.build_name_keys(spark.createDataFrame(rows, "file_id long, doc struct<clientName:string>"))
+    assert sorted(map(tuple, keys.collect())) == [(0, "acme"), (0, "apex"), (1, "acme"), (1, "apex"), (2, "legi\\x")]

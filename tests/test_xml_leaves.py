@@ -5,10 +5,11 @@ import os
 from collections import Counter, defaultdict
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lobbylens.plans.house import filing_revisions, revisions
-from lobbylens.sources.house_xml import parse_house_xml, read_leaves, root_leaves
+from lobbylens.sources.house_xml import FILES_AT_ONCE, _leaf_batches, parse_house_xml, read_leaves, root_leaves
 from lobbylens.tables import read_table
 
 # Made-up files: unknown elements, a namespace, entities, comments; then a second root, text after the root, no root.
@@ -27,6 +28,14 @@ def test_leaves_of_any_name(spark):
     assert [r.ok for r in parse_house_xml(files).orderBy("file_id").collect()] == [True, True] + [False] * 5
 
 
+def test_few_files_are_held_parsed():
+    n = 2 * FILES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"file_id": range(n), "xml": [f"<r><a>{i}</a></r>" for i in range(n)]})
+    parts = list(_leaf_batches(iter([batch])))
+    assert max(p.num_rows for p in parts) <= FILES_AT_ONCE
+    assert [(r["file_id"], r["leaves"][0]["value"]) for p in parts for r in p.to_pylist()] == [(i, str(i)) for i in range(n)]
+
+
 def test_changes_between_copies(spark):
     # Made-up copies of one file, the third of them broken.
     texts = ["<r><a>1</a><a>1</a><b/></r>", "<r><a>1</a><c>x</c></r>", "<r>", "<r><c>x</c><a>1</a></r>", "<r/>"]

@@ -22,9 +22,12 @@ LAST_SECTION = {"LD1": "signature", "LD2": "registration_update"}
 
 
 def current_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each document (ties by greater fetch_id), found without moving any page."""
+    """The latest fetch of each document (ties by greater fetch_id).
+
+    Spark would sort large tables to join them, and hold many whole pages in a task's memory for it. So the ids are hashed.
+    """
     latest = pages.groupBy("document_id").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
-    return pages.join(latest, ["document_id", "fetch_id"], "left_semi")
+    return pages.join(latest.hint("shuffle_hash"), ["document_id", "fetch_id"], "left_semi")
 
 
 def shred_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Row
 
 from lobbylens.operators.forms import GROUP_ROWS, drop_blank_records, strip_labels
-from lobbylens.plans.forms import extract_form, extract_registration_updates
+from lobbylens.plans.forms import current_pages, extract_form, extract_registration_updates
 from lobbylens.plans.interests import current_interests
 from lobbylens.tables import read_table
 
@@ -92,3 +92,14 @@ def test_interests_follow_the_order_of_documents(spark):
         "ownership_share decimal(18,6), declares boolean, place int")
     state = {r["name"]: (r.active, r.declared_at, r.withdrawn_at, r.country) for r in current_interests(events).collect()}
     assert state == {"kept": (True, days[0], None, "US"), "left": (False, days[0], days[1], "US"), "back": (True, days[1], None, "FR")}
+
+
+def test_current_pages_are_found_without_sorting_pages(spark, capsys):
+    day = datetime.datetime(2020, 1, 1)
+    rows = [(1, "a", day, "old"), (2, "a", day, "new"), (3, "b", day, "only"), (0, "b", day - datetime.timedelta(1), "older")]
+    pages = spark.createDataFrame(rows, "fetch_id long, document_id string, fetched_at timestamp_ntz, html string")
+    found = current_pages(pages)
+    assert {r.html for r in found.collect()} == {"new", "only"}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

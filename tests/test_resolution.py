@@ -1,5 +1,6 @@
 """Client resolution against a plain union-find over the same match keys."""
 
+import datetime
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -63,3 +64,16 @@ def test_name_keys_of_repeated_and_missing_names(spark):
     rows = [(i, (n,)) for i, n in enumerate(names)] + [(0, (names[0],))]
     keys = R.build_name_keys(spark.createDataFrame(rows, "file_id long, doc struct<clientName:string>"))
     assert sorted(map(tuple, keys.collect())) == [(0, "acme"), (0, "apex"), (1, "acme"), (1, "apex"), (2, "legi\\x")]
+
+
+def test_mentions_are_not_sent_whole_to_every_executor(spark, scratch, capsys):
+    # A made-up filing. Its file is tiny, as files are compared with what is read from them.
+    xml = "<LOBBYINGDISCLOSURE1><clientName>Acme</clientName></LOBBYINGDISCLOSURE1>"
+    rows = [(1, "house_xml/1.xml", "LD1", 2020, "REG", datetime.datetime(2020, 1, 1), xml)]
+    schema = "file_id long, path string, form string, year int, period string, landed_at timestamp_ntz, xml string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/house_xml_files.parquet")
+    resolved = resolution.resolve_clients(spark, scratch)
+    joined = resolved.assignment.join(resolved.mentions, "file_id")
+    assert joined.count() == 2
+    joined.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out

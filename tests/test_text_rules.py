@@ -17,6 +17,10 @@ def test_graph_profile_drops_non_ascii_and_quotes(spark):
     assert one(spark, graph_profile, None) is None
 
 
+def test_quotes_before_a_line_end_are_inside_the_name(spark):
+    assert one(spark, graph_profile, "Growers'\r\"") == "Growers'"
+
+
 def test_learned_profile_marks_non_ascii_and_lowers(spark):
     assert one(spark, learned_profile, " Café GROUP ") == "caf? group"
 

@@ -186,11 +186,12 @@ def extract_records(nodes: DataFrame, pages: DataFrame, schema: T.StructType) ->
     entries = F.struct("group", "table_id", "record", "missing", F.map_entries("values").alias("entries"))  # maps can't be sorted
     groups = group_records(cells).groupBy("page_id").agg(F.transform(
         F.array_sort(F.collect_list(entries)), lambda g: g.withField("values", F.map_from_entries(g["entries"]))).alias("groups"))
-    out = pages.select("page_id", "document_id").join(fields, "page_id", "left").join(groups, "page_id", "left")
+    # Spark takes lists for small, whatever they hold, and would send them whole to the driver and every executor.
+    out = pages.select("page_id", "document_id").join(fields.hint("merge"), "page_id", "left").join(groups.hint("merge"), "page_id", "left")
     section_of = {f.name: s.name for s in sections for f in s.dataType.fields if isinstance(f.dataType, T.ArrayType)}
     if "lobbying_activities" in section_of:
         kind = schema["lobbying_activities"].dataType["lobbying_activities"].dataType.elementType
-        out = out.join(activities(cells, kind), "page_id", "left")
+        out = out.join(activities(cells, kind).hint("merge"), "page_id", "left")
 
     def value_of(section: str, f: T.StructField) -> Column:
         if f.name == "lobbying_activities":
@@ -240,9 +241,7 @@ def activities(cells: DataFrame, activity_type: T.StructType) -> DataFrame:
     lob_cells = cells.where(F.col("table_class") == "group").join(
         acts.select("page_id", F.col("nested_table").alias("table_id"), F.col("record").alias("activity")),
         ["page_id", "table_id"])
-    lrw = Window.partitionBy("page_id", "table_id").orderBy("row_id")
-    lob_rows = lob_cells.select("page_id", "table_id", "row_id").distinct().withColumn("lrec", F.row_number().over(lrw) - 1)
-    lc = lob_cells.join(lob_rows, ["page_id", "table_id", "row_id"])
+    lc = lob_cells.withColumn("lrec", F.dense_rank().over(Window.partitionBy("page_id", "table_id").orderBy("row_id")) - 1)
     laggs = [F.max(F.when(F.col("cell") == k, F.when(F.col("is_box"), F.col("checked").cast("string")).otherwise(F.col("text")))).alias(n)
              for k, n in enumerate(lob_names, start=1)]
     lobs = lc.groupBy("page_id", "activity", "lrec").agg(*laggs)
@@ -251,7 +250,7 @@ def activities(cells: DataFrame, activity_type: T.StructType) -> DataFrame:
         ((F.col(x.name) == "true") if isinstance(x.dataType, T.BooleanType) else F.col(x.name)).alias(x.name)
         for x in lob_type.fields])
     lob_lists = lobs.groupBy("page_id", "activity").agg(F.array_sort(F.collect_list(lob_struct)).alias("lobbyists"))
-    acts = acts.join(lob_lists.withColumnRenamed("activity", "record"), ["page_id", "record"], "left")
+    acts = acts.join(lob_lists.withColumnRenamed("activity", "record").hint("merge"), ["page_id", "record"], "left")
     item = F.struct(F.col("record").alias("_r"), *[
         (F.transform(F.coalesce(F.col("lobbyists"), F.array()), lambda x: F.struct(*[x[y.name].alias(y.name) for y in lob_type.fields]))
          if f.name == "lobbyists" else F.col(f.name)).alias(f.name)

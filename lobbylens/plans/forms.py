@@ -60,7 +60,7 @@ def extract_form(pages: DataFrame, form: str) -> DataFrame:
     schema = spark.createDataFrame([], LD1_SCHEMA if form == "LD1" else LD2_SHAPE).schema
     recs = extract_records(nodes, meta.select("page_id", F.coalesce("page_document_id", "document_id").alias("document_id")), schema)
     ok = F.coalesce(F.col("complete"), F.lit(False)) & F.col("page_document_id").isNotNull()
-    return meta.join(recs.drop("document_id"), "page_id", "left").select(
+    return meta.join(recs.drop("document_id").hint("merge"), "page_id", "left").select(
         F.col("page_id").alias("fetch_id"), "document_id", "path", "form", "year", "period", "posted_at", ok.alias("ok"),
         F.when(~ok, F.lit("incomplete page")).alias("error"), "record", F.when(ok, F.col("errors")).alias("errors"))
 

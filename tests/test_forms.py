@@ -67,6 +67,14 @@ def test_pages_are_joined_without_sending_them_to_the_driver(spark, small):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_extracted_lists_are_joined_without_sending_them_to_the_driver(spark, small, capsys):
+    found = extract_form(spark.read.parquet(f"{small}/form_pages.parquet"), "LD2")
+    assert any(lobbyist.lobbyist_last_name for r in found.collect() if r.ok
+               for activity in r.record.lobbying_activities.lobbying_activities for lobbyist in activity.lobbyists)
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_labels_and_blank_records(spark):
     # Made-up form cells.
     cells = spark.createDataFrame([("City New York", "15. Code TAX"), ("City", "TAX")], "place string, code string")

@@ -97,7 +97,7 @@ def batch_extractor(out: str) -> Callable[[DataFrame, int], None]:
     def extract(batch: DataFrame, batch_id: int) -> None:
         good, failed = _extracted(batch)
         order = Window.partitionBy("document_id").orderBy("fetched_at", "fetch_id")
-        first = good.join(batch.select("fetch_id", "fetched_at"), "fetch_id").withColumn("n", F.row_number().over(order)).where("n = 1")
+        first = good.join(batch.select("fetch_id", "fetched_at").hint("merge"), "fetch_id").withColumn("n", F.row_number().over(order)).where("n = 1")
         write_batch(first.drop("fetch_id", "fetched_at", "n"), f"{out}/records", batch_id)
         write_batch(failed, f"{out}/quarantine", batch_id)
 

@@ -77,3 +77,11 @@ def test_mentions_are_not_sent_whole_to_every_executor(spark, scratch, capsys):
     assert joined.count() == 2
     joined.explain()
     assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
+def test_merged_items_are_not_sent_whole_to_every_executor(spark, capsys):
+    keys = spark.createDataFrame([(1, "name", "acme"), (2, "name", "acme"), (2, "exact", "Acme"), (3, "name", "apex")], "file_id long, rule string, key string")
+    merged = R.merge_on_keys(keys.select("file_id"), keys)
+    assert sorted(map(tuple, merged.collect())) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+    merged.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
